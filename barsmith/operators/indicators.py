@@ -359,3 +359,15 @@ def feature_table(bars: DataFrame, key: str = "symbol", block_rows: int = DEFAUL
     out = indicator_table(bars, key=key, groups=[g for g in ALL_GROUPS if g != "exp_smooth"],
                           block_rows=block_rows)
     return out.select(key, "timestamp", *BAR_COLUMNS, *INDICATOR_COLUMNS)
+
+
+def daily_vwap(bars: DataFrame, key: str = "symbol") -> DataFrame:
+    """Running VWAP of the typical price within each UTC day (NULL while volume is 0).
+
+    Only the day's bars are needed, so this is one window over (key, day).
+    """
+    tp = (F.col("high") + F.col("low") + F.col("close")) / 3.0
+    w = (Window.partitionBy(key, F.to_date("timestamp")).orderBy("timestamp")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    vwap = _safe_div(F.sum(tp * F.col("volume")).over(w), F.sum("volume").over(w))
+    return bars.select(key, "timestamp", vwap.alias("vwap"))

@@ -47,19 +47,26 @@ def number_rows(bars: DataFrame, key: str = "symbol", ts: str = "timestamp",
 
 
 def blocks_with_halo(numbered: DataFrame, halo: int, key: str = "symbol",
-                     block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Assign blocks and replicate the last ``halo`` rows of a block into the next.
+                     block_rows: int = DEFAULT_BLOCK_ROWS, ahead: int = 0) -> DataFrame:
+    """Assign blocks and replicate boundary rows into neighbouring blocks.
 
-    Output columns ``blk`` (the block the row is processed in), ``j`` (position
-    inside its own block) and ``_halo`` (true for a replicated copy). The data
-    is hash-partitioned by (key, blk), which later window, aggregate and join
-    steps on the same keys reuse without another shuffle.
+    The last ``halo`` rows of a block are copied into the next block (for
+    frames that look back) and the first ``ahead`` rows into the previous one
+    (for frames that look forward). Output columns ``blk`` (the block the row
+    is processed in), ``j`` (position inside its own block) and ``_halo``
+    (true for a copy). The data is hash-partitioned by (key, blk), which later
+    window, aggregate and join steps on the same keys reuse without another
+    shuffle.
     """
-    if halo >= block_rows:
-        raise ValueError(f"halo {halo} must be smaller than the block size {block_rows}")
+    if halo >= block_rows or ahead >= block_rows:
+        raise ValueError(f"halo {halo}/{ahead} must be smaller than the block size {block_rows}")
     home = F.floor(F.col("i") / block_rows).cast("long")
     j = (F.col("i") - home * block_rows).cast("int")
-    targets = F.when(j >= block_rows - halo, F.array(home, home + 1)).otherwise(F.array(home))
+    targets = F.array(home)
+    if halo > 0:
+        targets = F.when(j >= block_rows - halo, F.array_append(targets, home + 1)).otherwise(targets)
+    if ahead > 0:
+        targets = F.when((j < ahead) & (home > 0), F.array_append(targets, home - 1)).otherwise(targets)
     out = (numbered.withColumn("_home", home).withColumn("j", j)
            .withColumn("blk", F.explode(targets))
            .withColumn("_halo", F.col("blk") != F.col("_home"))
@@ -69,3 +76,19 @@ def blocks_with_halo(numbered: DataFrame, halo: int, key: str = "symbol",
 
 def drop_halo(df: DataFrame) -> DataFrame:
     return df.filter(~F.col("_halo")).drop("_halo")
+
+
+def positioned(bars: DataFrame, halo: int = 0, ahead: int = 0, key: str = "symbol",
+               block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Number rows and lay them out in blocks, ready for positional windows.
+
+    Windows over ``Window.partitionBy(key, "blk").orderBy("i")`` then see
+    ``halo`` earlier and ``ahead`` later rows of the series for every
+    non-copy row; call :func:`drop_halo` afterwards.
+    """
+    return blocks_with_halo(number_rows(bars, key=key), halo, key=key,
+                            block_rows=block_rows, ahead=ahead)
+
+
+def block_window(key: str = "symbol") -> WindowSpec:
+    return Window.partitionBy(key, "blk").orderBy("i")

@@ -102,3 +102,9 @@ TABLES = {
     "forecasts": FORECASTS,
     "attributions": ATTRIBUTIONS,
 }
+
+# Scaled feature table as written by the feature store.
+SCALED_FEATURES = T.StructType(
+    [T.StructField("symbol", S), T.StructField("timestamp", TS)]
+    + [T.StructField(c, D) for c in MODEL_FEATURES]
+    + [T.StructField("tsi_signal", D), T.StructField("transactions", L)])

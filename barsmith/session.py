@@ -57,3 +57,14 @@ def materialize(df: DataFrame) -> DataFrame:
         cached.unpersist()
         return out
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's written tables, under the shared checkpoint folder."""
+    import uuid
+
+    d = checkpoint_dir(spark)
+    if not d:
+        raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared "
+                           "folder, or pass an explicit output folder")
+    return f"{d.rstrip('/')}/barsmith-work/{name}-{uuid.uuid4().hex[:12]}"

@@ -39,6 +39,8 @@ dependency level, with the lineage cut between levels.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -371,3 +373,45 @@ def daily_vwap(bars: DataFrame, key: str = "symbol") -> DataFrame:
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     vwap = _safe_div(F.sum(tp * F.col("volume")).over(w), F.sum("volume").over(w))
     return bars.select(key, "timestamp", vwap.alias("vwap"))
+
+
+def exponential_averages(df: DataFrame, column: str, ema_periods=(), rma_periods=(), key: str = "symbol",
+                         block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Add ``ema_<n>`` and ``rma_<n>`` of ``column`` per series (rows in timestamp order).
+
+    EMA rows 1..n-1 are NULL, row n holds the mean of the non-NULL values of
+    rows 1..n (or, when those are all NULL, the first non-NULL value seeds
+    it); RMA is NULL until n non-NULL values exist.
+    """
+    decays = [1 - _ema_alpha(n) for n in ema_periods] + [1 - 1 / n for n in rma_periods]
+    if decays:
+        # Keep r^(-B/2) finite for the fastest decay.
+        fit = 2 ** int(math.floor(math.log2(1400 / -math.log(min(decays)))))
+        block_rows = min(block_rows, fit)
+    for n in ema_periods:
+        if n >= block_rows:
+            raise ValueError("EMA period must be shorter than the block")
+    numbered = number_rows(df, key=key)
+    blocked = drop_halo(blocks_with_halo(numbered, 1, key=key, block_rows=block_rows))
+    i = F.col("i")
+    w = Window.partitionBy(key, "blk").orderBy("i")
+    x = F.col(column).cast("double")
+    run = w.rowsBetween(Window.unboundedPreceding, 0)
+    prefix = blocked.select("*", F.count(x).over(run).alias("_seen"), F.avg(x).over(run).alias("_mean"))
+    # Per series: whether rows 1..n hold a value (decides the seed rule).
+    flags = prefix.groupBy(key).agg(*[F.max(F.when(i == n - 1, F.col("_seen") > 0)).alias(f"_win_{n}")
+                                      for n in ema_periods]) if ema_periods else None
+    lv = _Level()
+    for n in ema_periods:
+        lv.ema_first_valid(f"_emaf_{n}", x, n)
+        lv.ema_seeded(f"_emas_{n}", x, n, n - 1, F.col("_mean"))
+    for n in rma_periods:
+        lv.rma(f"rma_{n}", x, n)
+    out = lv.run(prefix, key, block_rows)
+    if flags is not None:
+        out = out.join(flags, key, "left")
+        for n in ema_periods:
+            out = out.withColumn(f"ema_{n}", F.when(F.coalesce(F.col(f"_win_{n}"), F.lit(False)),
+                                                    F.col(f"_emas_{n}")).otherwise(F.col(f"_emaf_{n}")))
+    helpers = [c for c in out.columns if c.startswith("_") or c in ("blk", "j", "i")]
+    return out.drop(*helpers)

@@ -232,3 +232,45 @@ def forecast_sequence_latest(spark: SparkSession, base_dir: str, as_of: str = "2
     out = trees.to_price(pred, scaler, ["prediction"])
     return out.select("symbol", "origin", F.col("step").cast("int").alias("step"), "prediction")
 
+
+
+def planted_signal_importance(spark: SparkSession, bars: DataFrame, folder: str,
+                              extra_features=("noise",)) -> DataFrame:
+    """Train the horizon models on ``bars`` plus extra input columns; rank inputs by attribution.
+
+    ``bars`` carries the bar columns and ``extra_features``. Features are
+    built and scaled as in the feature store (extras scaled too), the twelve
+    step models are trained as in :func:`train_multi_horizon`, and each
+    input's importance is its mean absolute Shapley value for the next-bar
+    model over the validation rows. Per-step validation MAE and the MAE of
+    predicting each series' mean training target are written to
+    ``<folder>/validation_mae``.
+    """
+    from barsmith.operators.indicators import feature_table
+
+    extra = list(extra_features)
+    feats = MODEL_FEATURES + extra
+    rows = scaling.complete_rows(feature_table(bars)).join(
+        bars.select("symbol", "timestamp", *extra), ["symbol", "timestamp"])
+    rows = materialize(rows)
+    scaler = materialize(scaling.scaler_fit(rows, columns=feats))
+    scaled = scaling.scaler_transform(rows, scaler, columns=feats)
+    sup = trees.prepare_training(scaled)
+    train = sup.where(F.col("split") == "train")
+    models = trees.fit_horizons(train, range(1, HORIZON_STEPS + 1), TREE_PARAMS, features=feats)
+    trees.save_horizons(spark, models, feats, f"{folder}/models")
+    pred = trees.validation_predictions(sup, models, feats, scaler)
+    base = train.select("symbol", *[F.col(f"target_{k}") for k in range(1, HORIZON_STEPS + 1)])
+    base = base.groupBy("symbol").agg(*[F.avg(f"target_{k}").alias(f"b_{k}") for k in range(1, HORIZON_STEPS + 1)])
+    base = trees.to_price(base, scaler, [f"b_{k}" for k in range(1, HORIZON_STEPS + 1)])
+    base_long = base.select("symbol", F.posexplode(F.array(*[f"b_{k}" for k in range(1, HORIZON_STEPS + 1)]))
+                            .alias("_p", "baseline")).select("symbol", (F.col("_p") + 1).alias("step"), "baseline")
+    mae = (pred.join(base_long, ["symbol", "step"])
+           .groupBy("step").agg(F.avg(F.abs(F.col("prediction") - F.col("actual"))).alias("mae"),
+                                F.avg(F.abs(F.col("baseline") - F.col("actual"))).alias("baseline_mae")))
+    mae.write.mode("overwrite").parquet(f"{folder}/validation_mae")
+    val = sup.where((F.col("split") == "validation") & F.col("target_1").isNotNull())
+    phi = shapley.shapley_values(val, train, f"{folder}/models/step_1", feats)
+    phi.write.mode("overwrite").parquet(f"{folder}/attributions")
+    return (spark.read.parquet(f"{folder}/attributions").groupBy("feature")
+            .agg(F.avg(F.abs("phi")).alias("importance")))

@@ -19,7 +19,7 @@ from barsmith.models import sequence, shapley, trees
 from barsmith.operators import refresh, scaling
 from barsmith.plans import jobs
 from barsmith.schema import HORIZON_STEPS, MODEL_FEATURES, SCALED_TABLE_COLUMNS
-from barsmith.session import checkpoint_dir, materialize
+from barsmith.session import materialize, shared_root
 from barsmith.sources import payloads as pl
 from barsmith.sources import store
 from barsmith.sources.tables import load
@@ -28,7 +28,7 @@ TREE_PARAMS = trees.TreeParams()
 
 
 def artifact_folder(spark: SparkSession, base_dir: str, name: str) -> str:
-    d = checkpoint_dir(spark)
+    d = shared_root(spark)
     if not d:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for model artifacts")
     tag = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]

@@ -36,6 +36,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None)
 
 
+def shared_root(spark: SparkSession) -> str | None:
+    """The configured shared folder: ``spark.checkpoint.dir``, else the parent of the
+    session's checkpoint folder (Spark adds a per-application subfolder)."""
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    if conf:
+        return conf.rstrip("/")
+    d = spark.sparkContext.getCheckpointDir()
+    return d.rstrip("/").rsplit("/", 1)[0] if d else None
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df``.
 
@@ -63,7 +73,7 @@ def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's written tables, under the shared checkpoint folder."""
     import uuid
 
-    d = checkpoint_dir(spark)
+    d = shared_root(spark)
     if not d:
         raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared "
                            "folder, or pass an explicit output folder")

@@ -142,6 +142,36 @@ class _Level:
         return out.drop(*self.temps)
 
 
+def _rolling_extremes(df: DataFrame, w, periods) -> DataFrame:
+    """``_lo_n`` / ``_hi_n``: lowest low and highest high of the last n rows.
+
+    Exact doubling: extremes over 2, 4, 8 ... rows are built from lags of the
+    previous level, and an n-row extreme is the extreme of two overlapping
+    power-of-two windows. Every step is an O(1) offset per row, where a
+    sliding frame would re-aggregate n rows for every row.
+    """
+    top = 1
+    while top * 2 <= max(periods):
+        top *= 2
+    df = df.withColumn("_lo_p1", F.col("low")).withColumn("_hi_p1", F.col("high"))
+    k = 1
+    while k < top:
+        df = df.select("*", F.least(F.col(f"_lo_p{k}"), F.lag(f"_lo_p{k}", k).over(w)).alias(f"_lo_p{2 * k}"),
+                       F.greatest(F.col(f"_hi_p{k}"), F.lag(f"_hi_p{k}", k).over(w)).alias(f"_hi_p{2 * k}"))
+        k *= 2
+    cols = []
+    for n in periods:
+        a = 1
+        while a * 2 <= n:
+            a *= 2
+        if a == n:
+            cols += [F.col(f"_lo_p{a}").alias(f"_lo_{n}"), F.col(f"_hi_p{a}").alias(f"_hi_{n}")]
+        else:
+            cols += [F.least(F.col(f"_lo_p{a}"), F.lag(f"_lo_p{a}", n - a).over(w)).alias(f"_lo_{n}"),
+                     F.greatest(F.col(f"_hi_p{a}"), F.lag(f"_hi_p{a}", n - a).over(w)).alias(f"_hi_{n}")]
+    return df.select("*", *cols)
+
+
 def _halo_rows(groups: set[str], stoch_periods, ma_periods) -> int:
     need = 1
     if "sma" in groups:
@@ -198,12 +228,6 @@ def indicator_table(bars: DataFrame, key: str = "symbol", groups=ALL_GROUPS,
         first += [F.lag(close, 1).over(w).alias("_pc")]
     if "adx" in groups:
         first += [F.lag(high, 1).over(w).alias("_ph"), F.lag(low, 1).over(w).alias("_pl")]
-    if groups & {"stochastic", "kdj"}:
-        for n in stoch_periods:
-            lo = F.min(low).over(frame(n))
-            hi = F.max(high).over(frame(n))
-            raw = F.coalesce(F.lit(100.0) * _safe_div(close - lo, hi - lo), F.lit(0.0))
-            first.append(F.when(i >= n - 1, raw).alias(f"_rawk_{n}"))
     run_all = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     if "sma" in groups:
         # Long means as differences of one running sum: O(1) per row instead
@@ -220,6 +244,12 @@ def indicator_table(bars: DataFrame, key: str = "symbol", groups=ALL_GROUPS,
         # partition start is the mean of the first n rows.
         first += [F.avg(close).over(run_all).alias("_seed_run")]
     df = blocked.select("*", *first)
+    if groups & {"stochastic", "kdj"}:
+        df = _rolling_extremes(df, w, stoch_periods)
+        for n in stoch_periods:
+            lo, hi = F.col(f"_lo_{n}"), F.col(f"_hi_{n}")
+            raw = F.coalesce(F.lit(100.0) * _safe_div(close - lo, hi - lo), F.lit(0.0))
+            df = df.withColumn(f"_rawk_{n}", F.when(i >= n - 1, raw))
 
     second = []
     if "sma" in groups:

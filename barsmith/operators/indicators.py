@@ -153,7 +153,7 @@ def _rolling_extremes(df: DataFrame, w, periods) -> DataFrame:
     top = 1
     while top * 2 <= max(periods):
         top *= 2
-    df = df.withColumn("_lo_p1", F.col("low")).withColumn("_hi_p1", F.col("high"))
+    df = df.select("*", F.col("low").alias("_lo_p1"), F.col("high").alias("_hi_p1"))
     k = 1
     while k < top:
         df = df.select("*", F.least(F.col(f"_lo_p{k}"), F.lag(f"_lo_p{k}", k).over(w)).alias(f"_lo_p{2 * k}"),
@@ -246,10 +246,12 @@ def indicator_table(bars: DataFrame, key: str = "symbol", groups=ALL_GROUPS,
     df = blocked.select("*", *first)
     if groups & {"stochastic", "kdj"}:
         df = _rolling_extremes(df, w, stoch_periods)
+        raws = []
         for n in stoch_periods:
             lo, hi = F.col(f"_lo_{n}"), F.col(f"_hi_{n}")
             raw = F.coalesce(F.lit(100.0) * _safe_div(close - lo, hi - lo), F.lit(0.0))
-            df = df.withColumn(f"_rawk_{n}", F.when(i >= n - 1, raw))
+            raws.append(F.when(i >= n - 1, raw).alias(f"_rawk_{n}"))
+        df = df.select("*", *raws)
 
     second = []
     if "sma" in groups:
@@ -310,25 +312,27 @@ def indicator_table(bars: DataFrame, key: str = "symbol", groups=ALL_GROUPS,
             lv.ema_seeded("_tsi_slow_ad", F.col("_ad"), TSI_SLOW, TSI_SLOW - 1, F.col("_seed_ad"))
         df = lv.run(df, key, block_rows)
         if "exp_smooth" in groups:
-            df = (df.withColumn("ema_12", F.col("_ema_fast"))
-                  .withColumn("ema_26", F.col("_ema_slow")))
+            df = df.select("*", F.col("_ema_fast").alias("ema_12"), F.col("_ema_slow").alias("ema_26"))
 
         # Level 2: smoothing of level-1 outputs.
         if groups & {"macd", "adx", "kdj", "tsi"}:
             df = materialize(df)
             lv = _Level()
+            derived = []
             if "macd" in groups:
-                df = df.withColumn("macd", F.col("_ema_fast") - F.col("_ema_slow"))
-                start = MACD_SLOW - 1
-                seed_at = start + MACD_SIGNAL - 1
-                df = df.withColumn("_seed_sig", F.when(
-                    i == seed_at, F.avg("macd").over(frame(MACD_SIGNAL))))
-                lv.ema_seeded("macd_signal", F.col("macd"), MACD_SIGNAL, seed_at, F.col("_seed_sig"))
+                derived.append((F.col("_ema_fast") - F.col("_ema_slow")).alias("macd"))
             if "adx" in groups:
                 atr = F.col("atr")
                 dip = F.lit(100.0) * _safe_div(F.col("_rma_pdm"), atr)
                 dim = F.lit(100.0) * _safe_div(F.col("_rma_mdm"), atr)
-                df = df.withColumn("_dx", F.lit(100.0) * _safe_div(F.abs(dip - dim), dip + dim))
+                derived.append((F.lit(100.0) * _safe_div(F.abs(dip - dim), dip + dim)).alias("_dx"))
+            if derived:
+                df = df.select("*", *derived)
+            if "macd" in groups:
+                seed_at = MACD_SLOW - 1 + MACD_SIGNAL - 1
+                df = df.select("*", F.when(i == seed_at, F.avg("macd").over(frame(MACD_SIGNAL))).alias("_seed_sig"))
+                lv.ema_seeded("macd_signal", F.col("macd"), MACD_SIGNAL, seed_at, F.col("_seed_sig"))
+            if "adx" in groups:
                 lv.rma("adx", F.col("_dx"), ADX_ROWS)
             if "kdj" in groups:
                 for n in stoch_periods:
@@ -338,16 +342,19 @@ def indicator_table(bars: DataFrame, key: str = "symbol", groups=ALL_GROUPS,
                 lv.ema_seeded("_tsi_fast_d", F.col("_tsi_slow_d"), TSI_FAST, at, F.col("_tsi_slow_d"))
                 lv.ema_seeded("_tsi_fast_ad", F.col("_tsi_slow_ad"), TSI_FAST, at, F.col("_tsi_slow_ad"))
             df = lv.run(df, key, block_rows)
+            post = []
             if "macd" in groups:
-                df = df.withColumn("macd_hist", F.col("macd") - F.col("macd_signal"))
+                post.append((F.col("macd") - F.col("macd_signal")).alias("macd_hist"))
             if "kdj" in groups:
-                for n in stoch_periods:
-                    df = df.withColumn(f"kdj_j_{n}", 3.0 * F.col(f"kdj_k_{n}") - 2.0 * F.col(f"kdj_d_{n}"))
+                post += [(3.0 * F.col(f"kdj_k_{n}") - 2.0 * F.col(f"kdj_d_{n}")).alias(f"kdj_j_{n}")
+                         for n in stoch_periods]
+            if post:
+                df = df.select("*", *post)
 
         # Level 3: the TSI signal line.
         if "tsi" in groups:
-            df = materialize(df.withColumn(
-                "tsi", F.lit(100.0) * _safe_div(F.col("_tsi_fast_d"), F.col("_tsi_fast_ad"))))
+            df = materialize(df.select(
+                "*", (F.lit(100.0) * _safe_div(F.col("_tsi_fast_d"), F.col("_tsi_fast_ad"))).alias("tsi")))
             lv = _Level()
             lv.ema_first_valid("tsi_signal", F.col("tsi"), TSI_SIGNAL)
             df = lv.run(df, key, block_rows)

@@ -67,10 +67,8 @@ def blocks_with_halo(numbered: DataFrame, halo: int, key: str = "symbol",
         targets = F.when(j >= block_rows - halo, F.array_append(targets, home + 1)).otherwise(targets)
     if ahead > 0:
         targets = F.when((j < ahead) & (home > 0), F.array_append(targets, home - 1)).otherwise(targets)
-    out = (numbered.withColumn("_home", home).withColumn("j", j)
-           .withColumn("blk", F.explode(targets))
-           .withColumn("_halo", F.col("blk") != F.col("_home"))
-           .drop("_home"))
+    out = numbered.select("*", F.explode(targets).alias("blk"), home.alias("_home"), j.alias("j"))
+    out = out.select(*[c for c in out.columns if c != "_home"], (F.col("blk") != F.col("_home")).alias("_halo"))
     return out.repartition(key, "blk")
 
 

@@ -27,12 +27,36 @@ from barsmith.sources.tables import load
 TREE_PARAMS = trees.TreeParams()
 
 
-def artifact_folder(spark: SparkSession, base_dir: str, name: str) -> str:
-    d = shared_root(spark)
+INPUT_TABLES = ("stored_bars", "symbols", "polygon_payloads", "schwab_payloads")
+
+
+def _fingerprint(spark: SparkSession, base_dir: str) -> str:
+    """Library version, input folder and the size and time of its input files."""
+    from barsmith import __version__
+    from barsmith.sources.tables import table_path
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [__version__, os.path.abspath(base_dir)]
+    for name in INPUT_TABLES:
+        p = jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+        fs = p.getFileSystem(conf)
+        if fs.exists(p):
+            st = fs.getContentSummary(p)
+            parts.append(f"{name}:{st.getLength()}:{fs.getFileStatus(p).getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
+
+
+def artifact_folder(spark: SparkSession, base_dir: str, name: str, root: str | None = None) -> str:
+    """Where the artifacts of ``name`` for the tables in ``base_dir`` live.
+
+    Keyed by the library version and the input files, under ``root`` or the
+    shared checkpoint folder.
+    """
+    d = root or shared_root(spark)
     if not d:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for model artifacts")
-    tag = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
-    return f"{d.rstrip('/')}/barsmith-artifacts/{tag}/{name}"
+    return f"{d.rstrip('/')}/barsmith-artifacts/{_fingerprint(spark, base_dir)}/{name}"
 
 
 def _done(spark: SparkSession, folder: str) -> bool:
@@ -43,9 +67,9 @@ def _mark_done(spark: SparkSession, folder: str) -> None:
     spark.createDataFrame([("ok",)], "s string").coalesce(1).write.mode("overwrite").text(f"{folder}/_DONE")
 
 
-def feature_store(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+def feature_store(spark: SparkSession, base_dir: str, root: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The scaled feature table and its scaler, built once per input folder."""
-    folder = artifact_folder(spark, base_dir, "feature-store")
+    folder = artifact_folder(spark, base_dir, "feature-store", root)
     scaled = jobs.build_feature_store(spark, base_dir, out_dir=folder)
     scaler = spark.read.schema(jobs.SCALER_SCHEMA).parquet(f"{folder}/scaler")
     return scaled, scaler
@@ -203,10 +227,10 @@ def forecast_trees_latest(spark: SparkSession, base_dir: str, as_of: str = "2024
                       "prediction")
 
 
-def train_sequence_forecaster(spark: SparkSession, base_dir: str) -> DataFrame:
+def train_sequence_forecaster(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Learn the next 12 closes from 48-bar windows of scaled features under absolute loss."""
-    scaled, scaler = feature_store(spark, base_dir)
-    folder = artifact_folder(spark, base_dir, "sequence")
+    scaled, scaler = feature_store(spark, base_dir, root)
+    folder = artifact_folder(spark, base_dir, "sequence", root)
     return sequence.train_job(spark, scaled, scaler, folder)
 
 

@@ -95,3 +95,27 @@ def test_pruning_keeps_five(spark):
     imp = imp.withColumn("mean_phi", F.col("mean_abs_phi"))
     got = {r.feature_pos for r in prune_features(imp).where("dropped").collect()}
     assert got == {0, 1, 2}
+
+
+def test_quantile_laws(spark):
+    rows = spark.createDataFrame([("A", float(k % 97), float(k)) for k in range(5000)] + [("A", None, 1.0)],
+                                 "symbol string, x double, y double")
+    q = scaling.feature_quantiles(rows, columns=["x", "y"]).collect()
+    for r in q:
+        assert r.p01 <= r.p25 <= r.p50 <= r.p75 <= r.p99
+    x = next(r for r in q if r.feature == "x")
+    assert 0.0 <= x.p01 and x.p99 <= 96.0 and abs(x.p50 - 48.0) <= 1.0
+
+
+def test_value_bins_clamp_and_fold(spark):
+    from barsmith.operators.forecasts import value_bin
+
+    df = spark.createDataFrame([(-5.0,), (-2.0,), (0.0,), (1.99,), (2.0,), (7.0,)], "v double")
+    assert [r[0] for r in df.select(value_bin(F.col("v"))).collect()] == [1, 1, 48, 95, 95, 95]
+
+
+def test_price_text(spark):
+    from barsmith.operators.forecasts import price_text
+
+    df = spark.createDataFrame([(1.6384,), (1234567.0625,), (-0.0004,), (2.5,)], "p double")
+    assert [r[0] for r in df.select(price_text(F.col("p"))).collect()] == ["1.638", "1234567.062", "-0.000", "2.500"]

@@ -272,18 +272,23 @@ def select_model_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
     return feature_rows(spark, base_dir).select(*KEY, *MODEL_FEATURES)
 
 
+def _feature_store(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The scaled feature table and scaler of these tables, built once and then read back."""
+    from barsmith.plans.training import feature_store
+
+    return feature_store(spark, base_dir)
+
+
 def scaler_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-series mean and population deviation of the 51 model features."""
-    return scaling.scaler_fit(feature_rows(spark, base_dir))
+    _, scaler = _feature_store(spark, base_dir)
+    return scaler.select("symbol", "feature", "mean", "scale", "n")
 
 
 def scaled_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feature rows standardised with a scaler fitted on the same rows."""
-    from barsmith.session import materialize
-
-    rows = materialize(feature_rows(spark, base_dir))
-    scaler = scaling.scaler_fit(rows)
-    return scaling.scaler_transform(rows, scaler).select(*SCALED_TABLE_COLUMNS)
+    """Feature rows standardised with a scaler fitted on the same rows (the feature store)."""
+    scaled, _ = _feature_store(spark, base_dir)
+    return scaled
 
 
 def scaler_transform(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -293,13 +298,9 @@ def scaler_transform(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scaler_inverse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scaled closes returned to price units with each series' scaler."""
-    from barsmith.session import materialize
-
-    rows = materialize(feature_rows(spark, base_dir))
-    scaler = scaling.scaler_fit(rows)
-    scaled = scaling.scaler_transform(rows.select(*KEY, "close"), scaler, columns=["close"])
-    return scaling.scaler_inverse(scaled.withColumnRenamed("close", "scaled_close"), scaler).select(
-        *KEY, "scaled_close", "close_restored")
+    scaled, scaler = _feature_store(spark, base_dir)
+    closes = scaled.select(*KEY, F.col("close").alias("scaled_close"))
+    return scaling.scaler_inverse(closes, scaler).select(*KEY, "scaled_close", "close_restored")
 
 
 def feature_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ folder under the session's shared checkpoint folder is used.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ SCALER_SCHEMA = T.StructType([
 ])
 
 
+def _fresh(parent: str, name: str) -> str:
+    """A new folder name under ``parent``; jobs never write into existing folders."""
+    return f"{parent.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -37,17 +44,18 @@ def ingest_payloads(spark: SparkSession, base_dir: str, vendor: str, out_dir: st
     """Decode landed responses, quarantine bad ones, merge new bars, write the store.
 
     ``store_path`` is the current store (default: ``stored_bars`` in
-    ``base_dir``). The merged store is written to ``<out>/store`` (one folder
-    per symbol) and the quarantine table to ``<out>/quarantine``. Merging is
-    idempotent, so a rerun over the same payloads writes the same rows.
+    ``base_dir``). Each run writes a new folder under ``out_dir`` holding the
+    merged store (``store``, one folder per symbol) and the quarantine table.
+    Merging is idempotent, so a rerun over the same payloads writes the same
+    rows.
     """
     stored = (read_table(spark, store_path, BARS, "store") if store_path
               else load(spark, base_dir, "stored_bars"))
     payloads = load(spark, base_dir, f"{vendor}_payloads")
-    out = out_dir or work_folder(spark, f"ingest-{vendor}")
-    pl.quarantine(payloads, vendor).write.mode("overwrite").parquet(f"{out}/quarantine")
+    out = _fresh(out_dir, f"ingest-{vendor}") if out_dir else work_folder(spark, f"ingest-{vendor}")
+    pl.quarantine(payloads, vendor).write.parquet(f"{out}/quarantine")
     merged = store.upsert(stored, pl.decode(payloads, vendor))
-    store.write_store(merged, f"{out}/store", mode="overwrite")
+    store.write_store(merged, f"{out}/store", mode="errorifexists")
     return store.read_store(spark, f"{out}/store")
 
 
@@ -84,8 +92,9 @@ def plan_refresh(spark: SparkSession, base_dir: str, as_of: str = "2024-06-28 20
             else load(spark, base_dir, "stored_bars"))
     ranges = refresh.refresh_range(symbols, bars, as_of)
     pieces = refresh.gate_by_session(refresh.backfill_ranges(ranges), as_of)
-    target = f"{out_dir or work_folder(spark, 'refresh-plan')}/requests"
-    pieces.write.mode("overwrite").parquet(target)
+    folder = _fresh(out_dir, "refresh-plan") if out_dir else work_folder(spark, "refresh-plan")
+    target = f"{folder}/requests"
+    pieces.write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -96,9 +105,15 @@ def featurize(bars: DataFrame) -> DataFrame:
 
 def load_or_fit_scaler(spark: SparkSession, rows: DataFrame, scaler_path: str,
                        refit: bool = False) -> DataFrame:
-    """Reuse the scaler saved at ``scaler_path`` unless a refit is asked or none exists."""
-    if refit or not _exists(spark, scaler_path):
-        scaling.scaler_fit(rows).write.mode("overwrite").parquet(scaler_path)
+    """Reuse the scaler saved at ``scaler_path`` unless a refit is asked or none exists.
+
+    A refit is written beside the saved scaler, which stays in place.
+    """
+    if not _exists(spark, f"{scaler_path}/_SUCCESS"):
+        scaling.scaler_fit(rows).write.mode("ignore").parquet(scaler_path)
+    elif refit:
+        scaler_path = _fresh(scaler_path.rstrip("/").rsplit("/", 1)[0], "scaler-refit")
+        scaling.scaler_fit(rows).write.parquet(scaler_path)
     return spark.read.schema(SCALER_SCHEMA).parquet(scaler_path)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from barsmith import __version__
 
@@ -60,12 +61,23 @@ def artifact_folder(spark: SparkSession, base_dir: str, name: str, root: str | N
     return f"{d.rstrip('/')}/barsmith-artifacts/{_fingerprint(spark, base_dir)}/{name}"
 
 
-def _done(spark: SparkSession, folder: str) -> bool:
-    return jobs._exists(spark, f"{folder}/_DONE")
+def _run_dir(spark: SparkSession, folder: str) -> tuple[str, bool]:
+    """The finished run under ``folder`` (and True), or a fresh run folder to write into.
+
+    Runs never write into an existing folder, so nothing written earlier is
+    replaced; a marker names the run that finished first.
+    """
+    marker = f"{folder}/_DONE"
+    if jobs._exists(spark, marker):
+        return f"{folder}/{spark.read.text(marker).first()[0]}", True
+    return f"{folder}/run-{uuid.uuid4().hex[:12]}", False
 
 
-def _mark_done(spark: SparkSession, folder: str) -> None:
-    spark.createDataFrame([("ok",)], "s string").coalesce(1).write.mode("overwrite").text(f"{folder}/_DONE")
+def _finish(spark: SparkSession, folder: str, run_dir: str) -> str:
+    """Record ``run_dir`` as finished unless another run already was; return the recorded run."""
+    run = run_dir.rstrip("/").rsplit("/", 1)[1]
+    spark.createDataFrame([(run,)], "s string").coalesce(1).write.mode("ignore").text(f"{folder}/_DONE")
+    return f"{folder}/{spark.read.text(f'{folder}/_DONE').first()[0]}"
 
 
 def feature_store(spark: SparkSession, base_dir: str, root: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -81,19 +93,20 @@ def _training_table(spark, base_dir):
     return trees.prepare_training(scaled), scaler
 
 
-def train_multi_horizon(spark: SparkSession, scaled: DataFrame, scaler: DataFrame, folder: str,
+def train_multi_horizon(spark: SparkSession, scaled: DataFrame, scaler: DataFrame, base: str,
                         params: trees.TreeParams = TREE_PARAMS, steps: int = HORIZON_STEPS) -> DataFrame:
     """Twelve step models on the supervised table; writes models, metrics and predictions."""
-    if not _done(spark, folder):
+    folder, done = _run_dir(spark, base)
+    if not done:
         sup = trees.prepare_training(scaled, steps)
         train = sup.where(F.col("split") == "train")
         models = trees.fit_horizons(train, range(1, steps + 1), params)
         trees.save_horizons(spark, models, MODEL_FEATURES, f"{folder}/models")
         pred = trees.validation_predictions(sup, models, MODEL_FEATURES, scaler)
-        pred.write.mode("overwrite").parquet(f"{folder}/validation_predictions")
-        trees.metrics_by_step(spark.read.parquet(f"{folder}/validation_predictions")).write.mode(
-            "overwrite").parquet(f"{folder}/validation_metrics")
-        _mark_done(spark, folder)
+        pred.write.parquet(f"{folder}/validation_predictions")
+        trees.metrics_by_step(spark.read.parquet(f"{folder}/validation_predictions")).write.parquet(
+            f"{folder}/validation_metrics")
+        folder = _finish(spark, base, folder)
     return spark.read.parquet(f"{folder}/validation_predictions")
 
 
@@ -105,7 +118,8 @@ def train_multi_horizon_trees(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _horizon_models(spark, base_dir):
     train_multi_horizon_trees(spark, base_dir)
-    return trees.load_horizons(spark, f"{artifact_folder(spark, base_dir, 'multi-horizon')}/models")
+    folder, _ = _run_dir(spark, artifact_folder(spark, base_dir, "multi-horizon"))
+    return trees.load_horizons(spark, f"{folder}/models")
 
 
 def batch_score_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,31 +133,32 @@ def batch_score_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _single_step(spark, base_dir):
     """First model, attributions, pruning and refit for the next-bar close."""
-    folder = artifact_folder(spark, base_dir, "single-step")
-    if not _done(spark, folder):
+    base = artifact_folder(spark, base_dir, "single-step")
+    folder, done = _run_dir(spark, base)
+    if not done:
         sup, scaler = _training_table(spark, base_dir)
         train = sup.where(F.col("split") == "train")
         val = sup.where((F.col("split") == "validation") & F.col("target_1").isNotNull())
         first = trees.fit_horizons(train, [1], TREE_PARAMS)[1]
         trees.save_horizons(spark, {1: first}, MODEL_FEATURES, f"{folder}/first")
         phi = shapley.shapley_values(val, train, f"{folder}/first/step_1", MODEL_FEATURES)
-        phi.write.mode("overwrite").parquet(f"{folder}/attributions")
+        phi.write.parquet(f"{folder}/attributions")
         phi = spark.read.parquet(f"{folder}/attributions")
         pos = spark.createDataFrame([(f, k) for k, f in enumerate(MODEL_FEATURES)], "feature string, feature_pos int")
         imp = (phi.join(pos, "feature").withColumn("run_id", F.lit(1).cast("long")))
         choice = prune_features(feature_importance(imp))
-        choice.write.mode("overwrite").parquet(f"{folder}/pruning")
+        choice.write.parquet(f"{folder}/pruning")
         kept = [r["feature"] for r in spark.read.parquet(f"{folder}/pruning")
                 .where(~F.col("dropped")).orderBy("feature_pos").collect()]
         refit = trees.fit_horizons(train, [1], TREE_PARAMS, features=kept)[1]
         trees.save_horizons(spark, {1: refit}, kept, f"{folder}/refit")
         p_first = trees.validation_predictions(val, {1: first}, MODEL_FEATURES, scaler)
         p_refit = trees.validation_predictions(val, {1: refit}, kept, scaler)
-        p_refit.write.mode("overwrite").parquet(f"{folder}/validation_predictions")
+        p_refit.write.parquet(f"{folder}/validation_predictions")
         rm = [trees.metrics_by_step(p).withColumn("model", F.lit(name))
               for name, p in (("first", p_first), ("refit", p_refit))]
-        rm[0].unionByName(rm[1]).write.mode("overwrite").parquet(f"{folder}/validation_metrics")
-        _mark_done(spark, folder)
+        rm[0].unionByName(rm[1]).write.parquet(f"{folder}/validation_metrics")
+        folder = _finish(spark, base, folder)
     return folder
 
 
@@ -162,8 +177,9 @@ def shap_attributions(spark: SparkSession, base_dir: str) -> DataFrame:
 def early_stopping_trees(spark: SparkSession, base_dir: str, patience: int = 5,
                          min_gain: float = 1e-4) -> DataFrame:
     """Validation loss per boosting round; stop after ``patience`` rounds without gain."""
-    folder = artifact_folder(spark, base_dir, "early-stopping")
-    if not _done(spark, folder):
+    base = artifact_folder(spark, base_dir, "early-stopping")
+    folder, done = _run_dir(spark, base)
+    if not done:
         sup, _ = _training_table(spark, base_dir)
         train = sup.where(F.col("split") == "train")
         val = sup.where((F.col("split") == "validation") & F.col("target_1").isNotNull())
@@ -185,11 +201,11 @@ def early_stopping_trees(spark: SparkSession, base_dir: str, patience: int = 5,
         curve = spark.createDataFrame(
             [(r, tl, vl, r == best_round) for r, tl, vl in rows],
             "round int, train_loss double, validation_loss double, is_best boolean")
-        curve.write.mode("overwrite").parquet(f"{folder}/curve")
+        curve.write.parquet(f"{folder}/curve")
         best_params = trees.TreeParams(**{**TREE_PARAMS.__dict__, "max_iter": best_round})
         kept = trees.fit_horizons(train, [1], best_params)[1]
         trees.save_horizons(spark, {1: kept}, MODEL_FEATURES, f"{folder}/best")
-        _mark_done(spark, folder)
+        folder = _finish(spark, base, folder)
     return spark.read.parquet(f"{folder}/curve")
 
 
@@ -201,7 +217,7 @@ def _refreshed_bars(spark, base_dir, folder, symbols_filter: DataFrame | None =
     if symbols_filter is not None:
         decoded = decoded.join(symbols_filter, "symbol", "left_semi")
     merged = store.upsert(stored, decoded)
-    store.write_store(merged, f"{folder}/store", mode="overwrite")
+    store.write_store(merged, f"{folder}/store", mode="errorifexists")
     return store.read_store(spark, f"{folder}/store")
 
 
@@ -215,7 +231,7 @@ def forecast_trees_latest(spark: SparkSession, base_dir: str, as_of: str = "2024
     """Refresh bars, rebuild features from the last ``max_days``, score each newest bar for 12 steps."""
     models, features = _horizon_models(spark, base_dir)
     _, scaler = feature_store(spark, base_dir)
-    folder = artifact_folder(spark, base_dir, "forecast-trees") + f"/{as_of.replace(' ', 'T')}"
+    folder = artifact_folder(spark, base_dir, "forecast-trees") + f"/run-{uuid.uuid4().hex[:12]}"
     bars = _refreshed_bars(spark, base_dir, folder)
     recent = bars.where(F.col("timestamp") >= add_days(ntz_literal(as_of), -max_days))
     rows = materialize(jobs.featurize(recent))
@@ -230,23 +246,32 @@ def forecast_trees_latest(spark: SparkSession, base_dir: str, as_of: str = "2024
 def train_sequence_forecaster(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Learn the next 12 closes from 48-bar windows of scaled features under absolute loss."""
     scaled, scaler = feature_store(spark, base_dir, root)
-    folder = artifact_folder(spark, base_dir, "sequence", root)
-    return sequence.train_job(spark, scaled, scaler, folder)
+    base = artifact_folder(spark, base_dir, "sequence", root)
+    folder, done = _run_dir(spark, base)
+    if not done:
+        sequence.train_job(spark, scaled, scaler, folder)
+        folder = _finish(spark, base, folder)
+    return spark.read.parquet(f"{folder}/validation_predictions")
 
 
 def tune_sequence_forecaster(spark: SparkSession, base_dir: str, trials: int = 100, seed: int = 42) -> DataFrame:
     """Seeded search over sequence-forecaster settings, scored on the validation windows."""
     scaled, _ = feature_store(spark, base_dir)
-    folder = artifact_folder(spark, base_dir, f"sequence-tuning-{trials}-{seed}")
-    return sequence.tune_job(spark, scaled, folder, trials, seed)
+    base = artifact_folder(spark, base_dir, f"sequence-tuning-{trials}-{seed}")
+    folder, done = _run_dir(spark, base)
+    if not done:
+        sequence.tune_job(spark, scaled, folder, trials, seed)
+        folder = _finish(spark, base, folder)
+    return spark.read.parquet(f"{folder}/trials")
 
 
 def forecast_sequence_latest(spark: SparkSession, base_dir: str, as_of: str = "2024-06-29 00:00:00") -> DataFrame:
     """Refresh stale series, rebuild features, forecast 12 closes from the newest 48-bar window."""
     train_sequence_forecaster(spark, base_dir)
     _, scaler = feature_store(spark, base_dir)
-    model = sequence.load(spark, artifact_folder(spark, base_dir, "sequence") + "/model")
-    folder = artifact_folder(spark, base_dir, "forecast-sequence") + f"/{as_of.replace(' ', 'T')}"
+    seq_folder, _ = _run_dir(spark, artifact_folder(spark, base_dir, "sequence"))
+    model = sequence.load(spark, f"{seq_folder}/model")
+    folder = artifact_folder(spark, base_dir, "forecast-sequence") + f"/run-{uuid.uuid4().hex[:12]}"
     stale = refresh.stale_series(load(spark, base_dir, "symbols"), load(spark, base_dir, "stored_bars"), as_of)
     stale_symbols = stale.where(F.col("stale")).select("symbol")
     bars = _refreshed_bars(spark, base_dir, folder, stale_symbols)
@@ -270,6 +295,7 @@ def planted_signal_importance(spark: SparkSession, bars: DataFrame, folder: str,
     predicting each series' mean training target are written to
     ``<folder>/validation_mae``.
     """
+    folder = f"{folder}/run-{uuid.uuid4().hex[:12]}"
     extra = list(extra_features)
     feats = MODEL_FEATURES + extra
     rows = scaling.complete_rows(feature_table(bars)).join(
@@ -290,9 +316,9 @@ def planted_signal_importance(spark: SparkSession, bars: DataFrame, folder: str,
     mae = (pred.join(base_long, ["symbol", "step"])
            .groupBy("step").agg(F.avg(F.abs(F.col("prediction") - F.col("actual"))).alias("mae"),
                                 F.avg(F.abs(F.col("baseline") - F.col("actual"))).alias("baseline_mae")))
-    mae.write.mode("overwrite").parquet(f"{folder}/validation_mae")
+    mae.write.parquet(f"{folder}/validation_mae")
     val = sup.where((F.col("split") == "validation") & F.col("target_1").isNotNull())
     phi = shapley.shapley_values(val, train, f"{folder}/models/step_1", feats)
-    phi.write.mode("overwrite").parquet(f"{folder}/attributions")
+    phi.write.parquet(f"{folder}/attributions")
     return (spark.read.parquet(f"{folder}/attributions").groupBy("feature")
             .agg(F.avg(F.abs("phi")).alias("importance")))

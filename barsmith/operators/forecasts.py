@@ -110,6 +110,31 @@ def actual_vs_predicted(scored: DataFrame, scaled_rows: DataFrame, columns=MODEL
                  F.avg("prediction").alias("mean_prediction")))
 
 
+def forecast_coverage(log: DataFrame, bars: DataFrame, steps: int = 12) -> DataFrame:
+    """How much of each run's forecasts is there, and how much of it has realised closes.
+
+    Re-scored copies count once. Only the last ``steps`` bars of a series have fewer
+    later bars than a forecast may need, so bars are ranked from the end no further.
+    """
+    series = ["run_id", "symbol"]
+    from_end = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("timestamp")))
+    newest = (bars.select("symbol", "timestamp").withColumn("rank", from_end).where(F.col("rank") <= steps)
+              .select("symbol", F.col("timestamp").alias("origin"), (F.col("rank") - 1).alias("later")))
+    stored = bars.select("symbol", F.col("timestamp").alias("origin"), F.lit(True).alias("stored"))
+    has_value = F.col("prediction").isNotNull() & F.col("step").between(1, steps)
+    origins = log.groupBy(*series, "origin").agg(F.collect_set(F.when(has_value, F.col("step"))).alias("steps"))
+    known = (origins.join(stored, ["symbol", "origin"], "left").join(newest, ["symbol", "origin"], "left")
+             .withColumn("n", F.size("steps"))
+             .withColumn("realised", F.when(F.col("stored"), F.size(F.filter(
+                 "steps", lambda s: s <= F.coalesce("later", F.lit(steps))))).otherwise(0)))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    return known.groupBy(*series).agg(
+        F.count("*").alias("n_origins"), F.count_if(F.col("n") == steps).alias("n_complete"),
+        total("n").alias("n_values"), total("realised").alias("n_realised"),
+        total(F.when(F.col("stored"), F.col("n") - F.col("realised"))).alias("n_pending"),
+        total(F.when(F.col("stored").isNull(), F.col("n"))).alias("n_unmatched"))
+
+
 def feature_importance(attributions: DataFrame) -> DataFrame:
     """Per run and feature: count, signed mean and mean absolute attribution, ranked."""
     agg = attributions.groupBy("run_id", "feature").agg(

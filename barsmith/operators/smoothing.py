@@ -16,9 +16,7 @@ putting a series in one task:
 4. The carries are joined back on (key, blk): ``y = local + r^(j+1) * carry``.
 
 All recurrences of one dependency level share one window pass, one
-aggregate and one join. The data stays hash-partitioned by (key, blk), so the
-aggregate and the join do not shuffle the rows again; only the block table
-moves.
+aggregate and one join.
 
 Besides decaying sums, a scan level can carry running totals (``r = 1``) and
 the first non-null value of a column with its position.
@@ -62,7 +60,7 @@ _UNDERFLOW_LOG = 745.0  # exp(-745) is below the smallest double
 
 def _fold_blocks(r: float, block_rows: int) -> int:
     per_block = -math.log(r) * block_rows
-    return max(1, min(128, math.ceil(_UNDERFLOW_LOG / per_block) + 1))
+    return math.ceil(_UNDERFLOW_LOG / per_block) + 1
 
 
 def _fold(growth: float):

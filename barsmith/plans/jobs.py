@@ -39,6 +39,22 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def output_folder(spark: SparkSession, path: str) -> tuple[str, bool]:
+    """The finished output at ``path`` (and True), or a folder to write it into.
+
+    Spark marks a finished write with ``_SUCCESS``. What an interrupted write left
+    behind stays untouched; the next attempt goes into a folder beside it.
+    """
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}-again-*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    if _exists(spark, f"{path}/_SUCCESS"):
+        return path, True
+    if found:
+        return min(f.getPath().getParent().toString() for f in found), True
+    return (f"{path}-again-{uuid.uuid4().hex[:12]}" if _exists(spark, path) else path), False
+
+
 def ingest_payloads(spark: SparkSession, base_dir: str, vendor: str, out_dir: str | None = None,
                     store_path: str | None = None) -> DataFrame:
     """Decode landed responses, quarantine bad ones, merge new bars, write the store.
@@ -127,11 +143,11 @@ def build_feature_store(spark: SparkSession, base_dir: str, out_dir: str | None
     """
     bars = load(spark, base_dir, "stored_bars")
     out = out_dir or work_folder(spark, "feature-store")
-    target = f"{out}/features"
-    if not _exists(spark, target):
+    target, done = output_folder(spark, f"{out}/features")
+    if not done:
         rows = materialize(featurize(bars))
         scaler = load_or_fit_scaler(spark, rows, f"{out}/scaler", refit)
         scaled = scaling.scaler_transform(rows, scaler).select(*SCALED_TABLE_COLUMNS)
-        (scaled.repartition("symbol", F.to_date("timestamp")).write.mode("ignore")
+        (scaled.repartition("symbol", F.to_date("timestamp")).write
          .partitionBy("symbol").parquet(target))
     return spark.read.schema(SCALED_FEATURES).parquet(target).select(*SCALED_TABLE_COLUMNS)

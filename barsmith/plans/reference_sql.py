@@ -296,6 +296,22 @@ SELECT run_id, model, CAST(coalesce(step, 0) AS INTEGER) AS step, count(*) AS n,
 FROM ({_SCORED})
 GROUP BY GROUPING SETS ((run_id, model, step), (run_id, model))"""
 
+FORECAST_COVERAGE_SQL = """
+WITH b AS (SELECT symbol, timestamp, count(*) OVER (PARTITION BY symbol ORDER BY timestamp DESC) - 1 AS later
+           FROM stored_bars),
+     v AS (SELECT DISTINCT run_id, symbol, origin, step FROM forecasts
+           WHERE prediction IS NOT NULL AND step BETWEEN 1 AND 12),
+     o AS (SELECT DISTINCT run_id, symbol, origin FROM forecasts),
+     c AS (SELECT o.run_id, o.symbol, o.origin, count(v.step) AS n, count(v.step) FILTER (b.later >= v.step) AS realised,
+                  count(v.step) FILTER (b.later < v.step) AS pending, count(v.step) FILTER (b.later IS NULL) AS unmatched
+           FROM o LEFT JOIN v USING (run_id, symbol, origin)
+                  LEFT JOIN b ON b.symbol = o.symbol AND b.timestamp = o.origin
+           GROUP BY ALL)
+SELECT run_id, symbol, count(*) AS n_origins, count(*) FILTER (n = 12) AS n_complete,
+       CAST(sum(n) AS BIGINT) AS n_values, CAST(sum(realised) AS BIGINT) AS n_realised,
+       CAST(sum(pending) AS BIGINT) AS n_pending, CAST(sum(unmatched) AS BIGINT) AS n_unmatched
+FROM c GROUP BY run_id, symbol"""
+
 FEATURE_IMPORTANCE_SQL = """
 SELECT run_id, feature, feature_pos, n, mean_phi, mean_abs_phi,
        CAST(row_number() OVER (PARTITION BY run_id ORDER BY mean_abs_phi DESC NULLS LAST, feature_pos) AS INTEGER) AS rank
@@ -347,6 +363,7 @@ QUERIES = {
     "forecast_wide": FORECAST_WIDE_SQL,
     "forecast_report": FORECAST_REPORT_SQL,
     "forecast_metrics": FORECAST_METRICS_SQL,
+    "forecast_coverage": FORECAST_COVERAGE_SQL,
     "feature_importance": FEATURE_IMPORTANCE_SQL,
     "prune_features": PRUNE_FEATURES_SQL,
 }

@@ -54,7 +54,8 @@ def stochastic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def exp_smooth(spark: SparkSession, base_dir: str) -> DataFrame:
     """EMA(close, 12), EMA(close, 26) and RMA(close, 14)."""
-    return _indicator_report(spark, base_dir, ["exp_smooth"])
+    averages = indicators.exponential_averages(_bars(spark, base_dir).select(*KEY, "close"), "close", [12, 26], [14])
+    return averages.select(*KEY, "ema_12", "ema_26", "rma_14")
 
 
 def macd(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -245,9 +246,9 @@ def chrono_split(spark: SparkSession, base_dir: str, val_split: float = 0.1) ->
     return datasets.chrono_split(idx, val_split).select(*KEY, "time_idx", "split")
 
 
-def random_split(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
-    """Reproducible 80/10/10 random split of the bars."""
-    return datasets.random_split(_bars(spark, base_dir).select(*KEY), seed).select(*KEY, "split")
+def random_split(spark: SparkSession, base_dir: str, seed: int = 42, shares=(0.8, 0.1, 0.1)) -> DataFrame:
+    """Reproducible random split of the bars into train, validation and test."""
+    return datasets.random_split(_bars(spark, base_dir).select(*KEY), seed, shares).select(*KEY, "split")
 
 
 def sequence_windows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -331,6 +332,11 @@ def forecast_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecasts.forecast_metrics(scored)
 
 
+def forecast_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run and series: complete forecast origins, and values whose close is known or still to come."""
+    return forecasts.forecast_coverage(load(spark, base_dir, "forecasts"), _bars(spark, base_dir))
+
+
 def actual_vs_predicted(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean actual and forecast per bin of each scaled feature at the origin (step 1)."""
     f = load(spark, base_dir, "forecasts").where(F.col("step") == 1)

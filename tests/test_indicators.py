@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barsmith.operators.indicators import (ALL_GROUPS, exponential_averages, feature_table,
                                            indicator_columns, indicator_table)
 from barsmith.operators.scaling import complete_rows
+from barsmith.plans import jobs, reports
 from barsmith.schema import BARS
 from barsmith.sources.tables import load
 
@@ -113,3 +114,33 @@ def test_series_do_not_affect_each_other(spark):
     both = indicator_table(_bars(spark, a + b), groups=ALL_GROUPS).where(F.col("symbol") == "A").toPandas()
     alone = indicator_table(_bars(spark, a), groups=ALL_GROUPS).toPandas()
     _compare(both, alone.rename(columns={}), COLS, rel=0, abs_=0)
+
+
+def test_slow_averages_reach_back_over_all_blocks(spark):
+    bars = spark.range(4000).selectExpr("'S' as symbol", "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, id) as timestamp",
+                                        "if(id < 1000, 1.0, 0.0) as close")
+    last = exponential_averages(bars, "close", rma_periods=[3000], block_rows=8).orderBy("timestamp").tail(1)[0]
+    r = 1 - 1 / 3000
+    assert abs(last.rma_3000 - sum(r**k for k in range(3000, 4000)) / sum(r**k for k in range(4000))) < 1e-9
+
+
+def test_smoothed_closes_with_null_closes(spark, tmp_path):
+    closes = [None] * 13 + [100.0] * 20
+    rows = [("S", i, c) for i, c in enumerate(closes)]
+    bars = spark.createDataFrame(rows, "symbol string, i int, close double").selectExpr(
+        "symbol", "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, i) as timestamp", "close as open", "close as high",
+        "close as low", "close", "1.0D as volume", "cast(null as double) as vwap", "cast(null as long) as transactions")
+    bars.write.parquet(str(tmp_path / "stored_bars.parquet"))
+    got = reports.exp_smooth(spark, str(tmp_path)).orderBy("timestamp").collect()
+    assert [r.ema_12 for r in got] == [None] * 13 + [pytest.approx(100.0)] * 20
+    assert got[25].rma_14 is None and got[26].rma_14 == pytest.approx(100.0)
+
+
+def test_unfinished_output_is_not_taken_for_a_result(spark, tmp_path):
+    left = tmp_path / "features"
+    left.mkdir()
+    target, done = jobs.output_folder(spark, str(left))
+    assert not done and target != str(left)
+    spark.range(3).write.parquet(target)
+    again, done = jobs.output_folder(spark, str(left))
+    assert done and spark.read.parquet(again).count() == 3

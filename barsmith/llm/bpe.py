@@ -30,8 +30,8 @@ from barsmith.llm.common import bound_batches, read
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern that belongs to the rank file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Pieces remembered by a Python worker before it starts afresh, and the longest one remembered.
-REMEMBERED = 200_000
+# Pieces in a generation that a Python worker remembers, and the longest one remembered.
+REMEMBERED = 400_000
 REMEMBERED_CHARS = 100
 
 
@@ -41,97 +41,91 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class RankQueue:
-    """Positions by rank; gives the lowest rank first, and its leftmost position."""
-
-    def __init__(self, n_ranks: int):
-        self.buckets: dict[int, list[int]] = {}
-        self.levels: list[list[int]] = []
-        size = n_ranks
-        while not self.levels or size > 1:
-            size = (size + 63) // 64
-            self.levels.append([0] * size)
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is not None:
-            heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
-        for words in self.levels:
-            word, bit = divmod(rank, 64)
-            before = words[word]
-            words[word] = before | 1 << bit
-            if before:
-                break
-            rank = word
-
-    def pop(self) -> tuple[int, int]:
-        rank = 0
-        for words in reversed(self.levels):
-            word = words[rank]
-            rank = rank * 64 + (word & -word).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            index = rank
-            for words in self.levels:
-                index, bit = divmod(index, 64)
-                words[index] &= ~(1 << bit)
-                if words[index]:
-                    break
-        return rank, position
-
-
 class Encoder(dict):
-    """Token ids by piece; merges a piece when it is first asked for."""
+    """Token ids by piece; merges a piece when it is first asked for.
+
+    Pieces are remembered in two generations, so that common ones stay when memory is
+    given back.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.ranks = ranks
-        self.queue = RankQueue(max(ranks.values()) + 1)
+        # Bitmap of the ranks in use; a word covers about as many ranks as there are words.
+        top = max(ranks.values())
+        self.shift = (top.bit_length() + 1) // 2
+        self.words = [0] * ((top >> self.shift) + 1)
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
-        data = piece.encode()
-        whole = self.ranks.get(data)
-        ids = (whole,) if whole is not None else self.merge(data)
+        ids = self.older.get(piece)
+        if ids is None:
+            data = piece.encode()
+            whole = self.ranks.get(data)
+            ids = (whole,) if whole is not None else self.merge(data)
         if len(piece) <= REMEMBERED_CHARS:
             if len(self) >= REMEMBERED:
+                self.older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
 
     def merge(self, data: bytes) -> tuple[int, ...]:
-        ranks, queue, n = self.ranks, self.queue, len(data)
+        """Merge the bytes of a piece, lowest rank first and leftmost among equals.
+
+        The queue's steps stand in the loop itself, which runs for every merge of every
+        new piece.
+        """
+        rank_of, words, shift, n = self.ranks.get, self.words, self.shift, len(data)
+        mask = (1 << shift) - 1
+        buckets: dict[int, list[int]] = {}  # positions by rank, as heaps
+        used = 0  # a bit for each of the words that has bits
         after = list(range(1, n + 2))  # start of the next token
         before = list(range(-1, n))
         pair = [-1] * (n + 1)  # rank of the token at a position joined with the next one
-
-        def renew(start: int) -> None:
-            middle = after[start]
-            rank = ranks.get(data[start:after[middle]]) if middle < n else None
-            pair[start] = -1 if rank is None else rank
-            if rank is not None:
-                queue.push(rank, start)
-
-        for start in range(n - 1):
-            renew(start)
-        while queue.buckets:
-            rank, start = queue.pop()
-            if pair[start] != rank:
-                continue
-            gone = after[start]
-            pair[gone] = -1
-            after[start] = after[gone]
-            before[after[gone]] = start
-            renew(start)
-            if before[start] >= 0:
-                renew(before[start])
+        changed = range(n - 1)
+        while True:
+            for start in changed:
+                middle = after[start]
+                rank = rank_of(data[start:after[middle]]) if 0 <= start and middle < n else None
+                if rank is None:
+                    pair[start] = -1
+                    continue
+                pair[start] = rank
+                if rank in buckets:
+                    heappush(buckets[rank], start)
+                else:
+                    buckets[rank] = [start]
+                    word = rank >> shift
+                    words[word] |= 1 << (rank & mask)
+                    used |= 1 << word
+            changed = ()
+            if not used:
+                break
+            first = used & -used
+            word = first.bit_length() - 1
+            bits = words[word]
+            low = bits & -bits
+            rank = (word << shift) + low.bit_length() - 1
+            bucket = buckets[rank]
+            start = heappop(bucket)
+            if not bucket:
+                del buckets[rank]
+                words[word] = bits ^ low
+                if bits == low:
+                    used ^= first
+            if pair[start] == rank:  # else the entry is stale
+                gone = after[start]
+                end = after[gone]
+                pair[gone] = -1
+                after[start] = end
+                before[end] = start
+                changed = (before[start], start)
         ids, start = [], 0
         while start < n:
-            ids.append(ranks[data[start:after[start]]])
-            start = after[start]
+            end = after[start]
+            ids.append(self.ranks[data[start:end]])
+            start = end
         return tuple(ids)
 
     def encode(self, text: str, split) -> list[int]:
@@ -144,6 +138,10 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, pa.int32()))
 
 
+# Encoders of a Python worker, which serves many tasks in turn.
+_ENCODERS: dict[tuple[str, str], tuple[Encoder, object]] = {}
+
+
 class Tokenizer:
     """Column functions that encode and decode with one table of ranks.
 
@@ -152,20 +150,18 @@ class Tokenizer:
 
     def __init__(self, spark: SparkSession, rank_path: str, pattern: str = SPLIT_PATTERN):
         ranks = spark.sparkContext.broadcast(load_ranks(rank_path))
-        state: dict[str, object] = {}  # filled in each Python worker
+        key = (rank_path, pattern)
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            if "encoder" not in state:
-                state["encoder"], state["split"] = Encoder(ranks.value), regex.compile(pattern).findall
-            encoder, split = state["encoder"], state["split"]
+            if key not in _ENCODERS:
+                _ENCODERS[key] = Encoder(ranks.value), regex.compile(pattern).findall
+            encoder, split = _ENCODERS[key]
             return _lists([np.array(encoder.encode(t.as_py() or "", split), np.int32) for t in texts])
 
         @F.arrow_udf("binary")
         def decode(ids: pa.Array) -> pa.Array:
-            if "tokens" not in state:
-                state["tokens"] = {rank: token for token, rank in ranks.value.items()}
-            token = state["tokens"].__getitem__
+            token = {rank: token for token, rank in ranks.value.items()}.__getitem__
             return pa.array([b"".join(map(token, x.values.tolist() if x.is_valid else ())) for x in ids],
                             pa.binary())
 

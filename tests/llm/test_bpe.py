@@ -26,7 +26,7 @@ def test_pieces_merge_as_in_the_public_library(ranks, reference):
     pieces += ["a" * 5000, "".join(rng.choices("theranding", k=20000)), "漢字" * 300, "%%%***" * 50]
     for piece in pieces:
         assert list(encoder.merge(piece.encode())) == reference._encode_single_piece(piece.encode())
-        assert not encoder.queue.buckets and not any(map(any, encoder.queue.levels))
+        assert not any(encoder.words)
 
 
 def test_documents_round_trip(make_docs, reference):

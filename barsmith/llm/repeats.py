@@ -3,12 +3,15 @@
 A byte goes if some string of ``LENGTH`` bytes that covers it also starts elsewhere, in
 the same text or another. Texts are compared as UTF-8 and matches end at their borders.
 
-Every such string is represented by the least hash among its substrings of half the
-length, so equal strings have equal anchors. Only strings whose anchor occurs twice in
-the corpus can repeat; their own hashes are then counted. Counts are sums that Spark
-combines before it shuffles, so a passage shared by a third of all texts costs no task
-more than others. Texts that occur twice as a whole are settled by their digest and
-compared with others once.
+Repeats are neighbours in a suffix array. No task can hold the array of a whole corpus,
+so each sorts the suffixes of one block of passages at a time, and equal strings of
+different blocks meet by their hashes. Their counts are sums that Spark combines before it
+shuffles, so a passage shared by a third of all texts costs no task more than others.
+
+Only passages that can repeat are sorted. Every string is represented by the least hash
+among its substrings of half the length, its anchor; equal strings have equal anchors, so
+one whose anchor occurs once in the corpus is unique. Texts that occur twice as a whole
+are settled by their digest and compared with others once.
 
 NULL and empty texts have no bytes and lose none; texts shorter than ``LENGTH`` stay as
 they are, even if repeated. Repeated rows are repeated texts. An empty table gives an
@@ -24,9 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barsmith.llm.common import bound_batches, read, row_key, store
+from barsmith.llm.suffixes import suffix_array
 
 LENGTH = 400
-PIECE = 1 << 20  # bytes hashed at a time
+PIECE = 1 << 16  # bytes hashed and, roughly, sorted at a time: small enough for a processor's cache
 
 _rng = np.random.default_rng(9)
 _CODE = _rng.integers(0, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -91,15 +95,68 @@ def _anchors(texts: pa.Array) -> pa.Array:
     return pa.array(found, pa.list_(pa.int64()))
 
 
+def _runs(flags: np.ndarray) -> np.ndarray:
+    """Starts and ends of the runs of true flags, a row each."""
+    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
+
+
+def _equal_strings(data: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Whether the strings of ``LENGTH`` symbols that start at ``one`` and at ``two`` are equal."""
+    windows = np.lib.stride_tricks.sliding_window_view(data, LENGTH)
+    equal = data[one + LENGTH - 1] == data[two + LENGTH - 1]
+    for some in np.array_split(np.flatnonzero(equal), len(one) // 4096 + 1):
+        equal[some] = (windows[one[some]] == windows[two[some]]).all(1)
+    return equal
+
+
+def _group_strings(passages: list[np.ndarray], names: list[np.ndarray], rows: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and names of the strings in a block of passages; strings that repeat in the block are there twice.
+
+    ``names`` has the hash of each string of a passage, and ``rows`` the passage's text.
+    """
+    # Symbols 0 and 1 end the block and its passages, so no equal strings cross their borders.
+    data = np.concatenate([x for p in passages for x in (p.astype(np.uint16) + 2, [1])] + [[0]]).astype(np.uint16)
+    lengths = np.array([len(n) for n in names])
+    ends = np.cumsum([len(p) + 1 for p in passages])
+    shift = ends - 1 - np.array([len(p) for p in passages]) - (np.cumsum(lengths) - lengths)
+    starts = np.arange(lengths.sum()) + np.repeat(shift, lengths)
+    number = np.full(len(data), -1)
+    number[starts] = np.arange(len(starts))
+    order = number[suffix_array(data.tolist())]
+    order = order[order >= 0]
+    same = _equal_strings(data, starts[order[:-1]], starts[order[1:]])
+    again = np.append(same, False) | np.insert(same, 0, False)
+    found = np.concatenate([order, order[again]])
+    return np.repeat(rows, lengths)[found], np.concatenate(names)[found]
+
+
 @F.arrow_udf(LONGS)
 def _candidates(texts: pa.Array, shared: pa.Array) -> pa.Array:
-    """Hashes of the strings whose anchors are shared."""
-    found = []
-    for text, anchors in zip(texts, shared):
-        known = anchors.values.to_numpy().view(np.uint64)
-        parts = [strings[np.isin(own, known)] for _, strings, own, _ in _pieces(text.as_py())]
-        found.append(_up_to_twice(np.concatenate(parts)) if parts else [])
-    return pa.array(found, pa.list_(pa.int64()))
+    """Hashes of the strings whose anchors are shared, twice if they are known to repeat."""
+    found: list[list[np.ndarray]] = [[] for _ in texts]
+    passages, names, rows = [], [], []
+
+    def sort_block() -> None:
+        if rows:
+            owner, name = _group_strings(passages, names, rows)
+            order = np.argsort(owner, kind="stable")
+            for part in np.split(order, np.flatnonzero(np.diff(owner[order])) + 1):
+                found[owner[part[0]]].append(name[part])
+        for x in (passages, names, rows):
+            x.clear()
+
+    for row, (text, anchors) in enumerate(zip(texts, shared)):
+        known, text = anchors.values.to_numpy().view(np.uint64), text.as_py()
+        data = np.frombuffer(text, np.uint8)
+        for first, strings, own, _ in _pieces(text):
+            for start, end in _runs(np.isin(own, known)):
+                passages.append(data[first + start:first + end + LENGTH - 1])
+                names.append(strings[start:end])
+                rows.append(row)
+            if sum(map(len, passages)) >= PIECE:
+                sort_block()
+    sort_block()
+    return pa.array([_up_to_twice(np.concatenate(x)) if x else [] for x in found], pa.list_(pa.int64()))
 
 
 @F.arrow_udf(T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_spans", T.LongType())]))

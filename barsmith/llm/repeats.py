@@ -9,7 +9,7 @@ different blocks meet by their hashes. Their counts are sums that Spark combines
 shuffles, so a passage shared by a third of all texts costs no task more than others.
 
 Only passages that can repeat are sorted. Every string is represented by the least hash
-among its substrings of half the length, its anchor; equal strings have equal anchors, so
+among its substrings of ``ANCHOR`` bytes, its anchor; equal strings have equal anchors, so
 one whose anchor occurs once in the corpus is unique. Texts that occur twice as a whole
 are settled by their digest and compared with others once.
 
@@ -30,6 +30,7 @@ from barsmith.llm.common import bound_batches, read, row_key, store
 from barsmith.llm.suffixes import suffix_array
 
 LENGTH = 400
+ANCHOR = 320  # longer anchors leave fewer strings to sort, but there are more of them
 PIECE = 1 << 16  # bytes hashed and, roughly, sorted at a time: small enough for a processor's cache
 
 _rng = np.random.default_rng(9)
@@ -72,8 +73,8 @@ def _pieces(text: bytes | None):
     for start in range(0, len(data) - LENGTH + 1, PIECE):
         piece = data[start:start + PIECE + LENGTH - 1]
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_CODE[piece] * _POWERS[:len(piece)], dtype=np.uint64)])
-        short = _hashes(piece, LENGTH // 2, sums)
-        yield start, _hashes(piece, LENGTH, sums), _running_least(short, LENGTH // 2 + 1), short
+        short = _hashes(piece, ANCHOR, sums)
+        yield start, _hashes(piece, LENGTH, sums), _running_least(short, LENGTH - ANCHOR + 1), short
 
 
 def _up_to_twice(values: np.ndarray) -> np.ndarray:

@@ -9,8 +9,9 @@ buckets with a probability below 1 in 100,000.
 Documents with equal sets are one node. In each bucket the node with the most
 company becomes the hub, and every other node is paired with the hub only. Pairs are
 confirmed on the full sets. A node that fails against its hub may still be linked to
-others in the bucket, so it is paired with those that its shared shingles allow: the
-shingles that no other candidate has bound what any pair can have in common. Heavily
+others in the bucket, so it is paired with those that hubs have not yet put into its
+group and that its shared shingles allow: the shingles that no other candidate has bound
+what any pair can have in common. Heavily
 edited copies, which make up most of what is left, cannot reach the limit with anyone
 and make no pairs.
 
@@ -155,20 +156,27 @@ def find_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT)
              .groupBy("node").agg(F.count("*").alias("own")))
     shared = store(company.join(owned, "node", "left").select("node", F.coalesce("own", F.lit(0)).alias("own")), "shared")
     reach = (100 + percent) * (F.col("n") - F.col("own"))
-    bounded = store(members.join(shared, "node").select("key", "node", "n", "least", reach.alias("reach"))
-                    .where(F.col("reach") >= percent * (F.col("n") + F.col("least"))), "bounded")
+    near = _components(tested.where("linked")).withColumnRenamed("label", "near")
+    bounded = store(members.join(shared, "node").where(reach >= percent * (F.col("n") + F.col("least")))
+                    .join(near, "node", "left")
+                    .select("key", "node", "n", reach.alias("reach"), F.coalesce("near", "node").alias("near")), "bounded")
     left = bounded.join(hubs, "key").join(
         tested.where("not linked").select(F.col("a").alias("node"), "b"), ["node", "b"]).select(
-            "key", F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("reach").alias("a_reach"))
+            "key", F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("reach").alias("a_reach"),
+                F.col("near").alias("a_near"))
     more = left.join(bounded.withColumnRenamed("node", "b"), "key").where(
-        (F.col("a") != F.col("b"))
+        (F.col("a_near") != F.col("near"))
         & (F.least("a_reach", "reach") >= percent * (F.col("a_n") + F.col("n"))))
-    more = more.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = tested.where("linked").union(_confirm(store(more, "rest"), sets, percent).where("linked"))
-
-    labels = _components(links)
-    groups = store(nodes.join(labels, "node", "left").select("node", "first", F.coalesce("label", "node").alias("label")),
-                   "groups")
+    more = store(more.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "rest")
+    links = store(_confirm(more, sets, percent).where("linked"), "links")
+
+    # Later links join whole groups, so only the groups' labels meet again.
+    one, two = near.toDF("a", "a_near"), near.toDF("b", "b_near")
+    joined = _components(links.join(one, "a", "left").join(two, "b", "left").select(
+        F.coalesce("a_near", "a").alias("a"), F.coalesce("b_near", "b").alias("b")))
+    first = nodes.join(near, "node", "left").select("node", "first", F.coalesce("near", "node").alias("near"))
+    groups = store(first.join(joined.withColumnRenamed("node", "near"), "near", "left")
+                   .select("node", "first", F.coalesce("label", "near").alias("label")), "groups")
     firsts = store(groups.groupBy("label").agg(F.min("first").alias("component")), "firsts")
     found = store(groups.join(firsts, "label").select("node", "component"), "components")
     component = F.coalesce("component", "doc_id")

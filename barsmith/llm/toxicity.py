@@ -11,7 +11,8 @@ rates in toxic and clean documents) and that of its neighbours; chains are lines
 fitted on a bounded sample of ``SAMPLE`` lines. Scoring runs forward and backward over
 all lines of a text at once. A document's score follows from the number of tokens that are
 more likely toxic than not and from the strongest evidence among them, by a logistic
-model of all labelled documents: one plain insult says more than two odd words.
+model of all labelled documents: one plain insult says more than two odd words. Equal
+texts count once there, or the label of a much-copied text would decide for all others.
 
 NULL, empty and wordless texts get the lowest score. Rows without a label are scored
 but not learned from, and repeated rows score alike. Without labels of both kinds there
@@ -37,9 +38,9 @@ TOKEN = re.compile(r"\w+")
 END, STARTS = "$", (4, 8)
 # Marks kept, lines the field is fitted on and their longest: bounds of the model, not of the counts.
 MAX_MARKS, SAMPLE, LINE_CHARS = 100_000, 6000, 20_000
-# A toxic mark's count is at least this share of the number of toxic documents and this
-# number, and its rate in toxic documents so many times that in clean ones.
-MIN_SHARE, MIN_COUNT, MIN_RATIO = 0.01, 4, 20
+# A toxic mark's count is at least this number, however many documents there are, and its
+# rate in toxic documents so many times that in clean ones.
+MIN_COUNT, MIN_RATIO = 4, 20
 COUNTS = 5  # documents with more toxic tokens than this less one are treated alike
 REMEMBERED = 250_000  # tokens a Python worker remembers
 THRESHOLD = 0.7
@@ -165,7 +166,6 @@ def _contexts(texts: pa.Array) -> pa.Array:
 
 def token_evidence(labelled: DataFrame) -> Evidence:
     """Evidence of whole tokens and of their starts; ``labelled`` has ``text`` and ``toxic``."""
-    documents = labelled.agg(F.sum("toxic")).first()[0] or 0
     contexts = (labelled.select("toxic", F.explode(_contexts("text")).alias("context"))
                 .groupBy("context").agg(F.avg("toxic").alias("toxic")))
     counts = store(contexts.groupBy(F.substring_index("context", " ", -1).alias("token"))
@@ -181,10 +181,10 @@ def token_evidence(labelled: DataFrame) -> Evidence:
     top = (counts.select(F.explode(marks).alias("mark"), "bad", "good")
            .groupBy("mark").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
            .where(F.col("bad") + F.col("good") >= MIN_COUNT).withColumn("evidence", ratio)
-           .withColumn("sure", sure).where("sure > 2").orderBy(F.desc("sure"), "mark").limit(MAX_MARKS).collect())
-    least = max(MIN_COUNT, MIN_SHARE * documents)
-    return Evidence({r.mark: (r.sure, max(-log(50), min(r.evidence, log(100_000)))) for r in top
-                     if r.evidence < 0 or r.bad >= least and r.evidence > log(MIN_RATIO)})
+           .withColumn("sure", sure).where("sure > 2")
+           .where((F.col("evidence") < 0) | (F.col("bad") >= MIN_COUNT) & (F.col("evidence") > log(MIN_RATIO)))
+           .orderBy(F.desc("sure"), "mark").limit(MAX_MARKS).collect())
+    return Evidence({r.mark: (r.sure, max(-log(50), min(r.evidence, log(100_000)))) for r in top})
 
 
 def train(labelled: DataFrame) -> Model:
@@ -200,8 +200,11 @@ def train(labelled: DataFrame) -> Model:
     if not labels.any():
         return Model(Field(np.array([-5.0, 0.0, 0.0]), np.zeros((2, 2))), Evidence({}), (-5.0,) * COUNTS, 0.0)
     field = fit_field(np.array([value for _, value in flat]), labels, np.array([len(w) for _, w in sample]))
-    tagged = labelled.select("toxic", _tagger(labelled.sparkSession, field, evidence)("text").alias("t"))
-    table = (tagged.groupBy(F.least("t.n", F.lit(COUNTS - 1)).alias("n"), F.round("t.strongest", 1).alias("strongest"))
+    tagged = labelled.select("toxic", F.xxhash64("text").alias("text"),
+                             _tagger(labelled.sparkSession, field, evidence)("text").alias("t"))
+    texts = tagged.groupBy("text", F.least("t.n", F.lit(COUNTS - 1)).alias("n"),
+                           F.round("t.strongest", 1).alias("strongest")).agg(F.avg("toxic").alias("toxic"))
+    table = (texts.groupBy("n", "strongest")
              .agg(F.sum("toxic").alias("toxic"), F.count("toxic").alias("all")).collect())
     return Model(field, evidence, *_fit_documents(*np.array(table, float).T))
 

@@ -65,6 +65,15 @@ def test_held_out_documents_and_offsets(spark):
     assert sorted(scores) == [(1, 0), (2, 0), (3, 0), (4, 0), (4, 0), (5, 1)]
 
 
+@pytest.mark.parametrize("copied", ["you znarf of a blorgh", "dreadful mumpf"])
+def test_copies_of_one_toxic_text_hide_no_other(spark, copied):
+    docs = made_documents(spark)
+    copies = spark.range(30_000).select(F.lit(copied).alias("text"), F.lit(1).alias("toxic"))
+    model = toxicity.train(docs.select("text", "toxic").union(copies))
+    rows = toxicity.score_texts(docs, model).join(docs, "doc_id").collect()
+    assert sum((r.score >= toxicity.THRESHOLD) == bool(r.truth) for r in rows) >= 0.98 * len(rows)
+
+
 def test_no_labels_of_one_kind(spark):
     docs = made_documents(spark)
     for labelled in (docs.where("truth = 0").withColumn("toxic", F.lit(0)), docs.limit(0)):

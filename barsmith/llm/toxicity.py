@@ -8,8 +8,8 @@ forms. What is clearly more common in toxic documents counts as toxic there.
 
 The field has two states. Its features are the token's evidence (the log ratio of its
 rates in toxic and clean documents) and that of its neighbours; chains are lines. It is
-fitted on a bounded sample of ``SAMPLE`` lines. Scoring runs forward and backward over
-all lines of a text at once. A document's score follows from the number of tokens that are
+fitted on a bounded sample of ``SAMPLE`` different lines. Scoring runs forward and
+backward over all lines of a text at once. A document's score follows from the number of tokens that are
 more likely toxic than not and from the strongest evidence among them, by a logistic
 model of all labelled documents: one plain insult says more than two odd words. Equal
 texts count once there, or the label of a much-copied text would decide for all others.
@@ -187,14 +187,23 @@ def token_evidence(labelled: DataFrame) -> Evidence:
     return Evidence({r.mark: (r.sure, max(-log(50), min(r.evidence, log(100_000)))) for r in top})
 
 
+def sample_lines(labelled: DataFrame, kind: int) -> list[str]:
+    """Different lines of toxic (1) or clean (0) documents, the same ones on each run.
+
+    Only hashes are compared among all lines; the text of the chosen ones is read after.
+    """
+    lines = (labelled.where((F.col("toxic") == kind) & F.col("text").isNotNull())
+             .select(F.explode(F.split("text", "\n")).alias("line"))
+             .where(F.length("line").between(1, LINE_CHARS)).withColumn("hash", F.xxhash64("line")))
+    last = lines.select("hash").distinct().orderBy("hash").limit(SAMPLE // 2).agg(F.max("hash")).first()[0]
+    return [r.line for r in lines.where(F.col("hash") <= last).distinct().orderBy("hash", "line").collect()]
+
+
 def train(labelled: DataFrame) -> Model:
     """Fit the model to documents with ``text`` and ``toxic`` (0 or 1)."""
     bound_batches(labelled.sparkSession)
     evidence = token_evidence(labelled)
-    lines = labelled.where("text is not null").select("toxic", F.explode(F.split("text", "\n")).alias("line"))
-    sample = [(r.toxic, words) for kind in (0, 1) for r in lines.where(
-        (F.col("toxic") == kind) & F.length("line").between(1, LINE_CHARS)).orderBy(F.xxhash64("line"))
-        .limit(SAMPLE // 2).collect() for words in _lines(r.line)]
+    sample = [(kind, words) for kind in (0, 1) for line in sample_lines(labelled, kind) for words in _lines(line)]
     flat = [(toxic, evidence[w]) for toxic, words in sample for w in words]
     labels = np.array([int(toxic and value > 0) for toxic, value in flat], np.int64)
     if not labels.any():

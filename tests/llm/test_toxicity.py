@@ -74,6 +74,16 @@ def test_copies_of_one_toxic_text_hide_no_other(spark, copied):
     assert sum((r.score >= toxicity.THRESHOLD) == bool(r.truth) for r in rows) >= 0.98 * len(rows)
 
 
+def test_copies_fill_no_sample(spark):
+    docs = made_documents(spark)
+    calm = spark.range(5000).select(F.concat(F.lit("calm day "), "id").alias("text"))
+    first = calm.orderBy(F.xxhash64("text")).first().text
+    copies = spark.range(4000).select(F.lit(first).alias("text"), F.lit(1).alias("toxic"))
+    model = toxicity.train(docs.select("text", "toxic").union(copies))
+    rows = toxicity.score_texts(docs, model).join(docs, "doc_id").collect()
+    assert sum((r.score >= toxicity.THRESHOLD) == bool(r.truth) for r in rows) >= 0.98 * len(rows)
+
+
 def test_no_labels_of_one_kind(spark):
     docs = made_documents(spark)
     for labelled in (docs.where("truth = 0").withColumn("toxic", F.lit(0)), docs.limit(0)):

@@ -1,3 +1,3 @@
 """barsmith: price bars, technical indicators and multi-step forecasts on Spark."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

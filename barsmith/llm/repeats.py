@@ -4,9 +4,10 @@ A byte goes if some string of ``LENGTH`` bytes that covers it also starts elsewh
 the same text or another. Texts are compared as UTF-8 and matches end at their borders.
 
 Repeats are neighbours in a suffix array. No task can hold the array of a whole corpus,
-so each sorts the suffixes of one block of passages at a time, and equal strings of
-different blocks meet by their hashes. Their counts are sums that Spark combines before it
-shuffles, so a passage shared by a third of all texts costs no task more than others.
+so each sorts the suffixes of one block of passages at a time. The hashes of all strings
+are counted over the corpus, and these counts alone decide what repeats; the arrays find
+nothing that they miss. Counts are sums that Spark combines before it shuffles, so a
+passage shared by a third of all texts costs no task more than others.
 
 Only passages that can repeat are sorted. Every string is represented by the least hash
 among its substrings of ``ANCHOR`` bytes, its anchor; equal strings have equal anchors, so

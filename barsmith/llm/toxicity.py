@@ -43,6 +43,7 @@ MAX_MARKS, SAMPLE, LINE_CHARS = 100_000, 6000, 20_000
 MIN_COUNT, MIN_RATIO = 4, 20
 COUNTS = 5  # documents with more toxic tokens than this less one are treated alike
 REMEMBERED = 250_000  # tokens a Python worker remembers
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 THRESHOLD = 0.7
 
 
@@ -200,7 +201,20 @@ def sample_lines(labelled: DataFrame, kind: int) -> list[str]:
 
 
 def train(labelled: DataFrame) -> Model:
-    """Fit the model to documents with ``text`` and ``toxic`` (0 or 1)."""
+    """Fit the model to documents with ``text`` and ``toxic`` (0 or 1).
+
+    Each pass may shuffle all texts; its files go when it ends, so that they do not add up.
+    """
+    conf = labelled.sparkSession.conf
+    before = conf.get(CLEANUP)
+    conf.set(CLEANUP, "true")
+    try:
+        return _train(labelled)
+    finally:
+        conf.set(CLEANUP, before)
+
+
+def _train(labelled: DataFrame) -> Model:
     bound_batches(labelled.sparkSession)
     evidence = token_evidence(labelled)
     sample = [(kind, words) for kind in (0, 1) for line in sample_lines(labelled, kind) for words in _lines(line)]

@@ -21,6 +21,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,8 +139,33 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, pa.int32()))
 
 
+def join_tokens(ids: pa.ListArray, vocabulary: pa.LargeBinaryArray) -> pa.Array:
+    """The bytes that lists of ids stand for; nothing for NULL.
+
+    Taking all tokens at once lays their bytes side by side, so new offsets make the texts.
+    """
+    flat, sizes = ids.flatten(), pc.fill_null(pc.list_value_length(ids), 0)
+    tokens = pa.concat_arrays([vocabulary.take(flat)])
+    ends = np.concatenate([[0], np.cumsum(pc.binary_length(tokens).to_numpy())])
+    offsets = ends[np.concatenate([[0], np.cumsum(sizes.to_numpy())])]
+    texts = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(ids), [None, pa.py_buffer(offsets.astype(np.int64)), tokens.buffers()[2]])
+    return texts.cast(pa.binary())
+
+
+def _vocabulary(key: tuple[str, str], ranks) -> pa.Array:
+    """Tokens by rank; gaps between ranks are NULL. Kept by the worker."""
+    if key not in _VOCABULARIES:
+        tokens: list[bytes | None] = [None] * (max(ranks.value.values()) + 1)
+        for token, rank in ranks.value.items():
+            tokens[rank] = token
+        _VOCABULARIES[key] = pa.array(tokens, pa.large_binary())
+    return _VOCABULARIES[key]
+
+
 # Encoders of a Python worker, which serves many tasks in turn.
 _ENCODERS: dict[tuple[str, str], tuple[Encoder, object]] = {}
+_VOCABULARIES: dict[tuple[str, str], pa.Array] = {}
 
 
 class Tokenizer:
@@ -152,20 +178,26 @@ class Tokenizer:
         ranks = spark.sparkContext.broadcast(load_ranks(rank_path))
         key = (rank_path, pattern)
 
-        @F.arrow_udf("array<int>")
-        def encode(texts: pa.Array) -> pa.Array:
+        def encoded(texts: pa.Array) -> pa.ListArray:
             if key not in _ENCODERS:
                 _ENCODERS[key] = Encoder(ranks.value), regex.compile(pattern).findall
             encoder, split = _ENCODERS[key]
             return _lists([np.array(encoder.encode(t.as_py() or "", split), np.int32) for t in texts])
 
+        @F.arrow_udf("array<int>")
+        def encode(texts: pa.Array) -> pa.Array:
+            return encoded(texts)
+
         @F.arrow_udf("binary")
         def decode(ids: pa.Array) -> pa.Array:
-            token = {rank: token for token, rank in ranks.value.items()}.__getitem__
-            return pa.array([b"".join(map(token, x.values.tolist() if x.is_valid else ())) for x in ids],
-                            pa.binary())
+            return join_tokens(ids, _vocabulary(key, ranks))
+
+        @F.arrow_udf("struct<ids: array<int>, data: binary>")
+        def both(texts: pa.Array) -> pa.Array:
+            ids = encoded(texts)
+            return pa.StructArray.from_arrays([ids, join_tokens(ids, _vocabulary(key, ranks))], ["ids", "data"])
 
-        self._encode, self._decode = encode, decode
+        self._encode, self._decode, self._both = encode, decode, both
 
     def encode(self, text: Column | str) -> Column:
         """Token ids of a text column."""
@@ -175,6 +207,13 @@ class Tokenizer:
         """Bytes that a column of token ids stands for."""
         return self._decode(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """Struct of a text's token ``ids`` and of the ``data`` that these decode to.
+
+        Decoding the column of ids instead would have Spark encode the text twice.
+        """
+        return self._both(text)
+
 
 def encode_documents(docs: DataFrame, rank_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``doc_id`` and token ``ids`` of every row of ``docs``."""
@@ -195,8 +234,9 @@ def default_rank_path() -> str:
 def token_digests(spark: SparkSession, base_dir: str, rank_path: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes for every document."""
     rank_path = rank_path or default_rank_path()
-    coded = decode_documents(encode_documents(read(spark, base_dir, "documents"), rank_path), rank_path)
+    bound_batches(spark)
+    coded = read(spark, base_dir, "documents").select("doc_id", Tokenizer(spark, rank_path).round_trip("text").alias("c"))
     return coded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("data", 256).alias("decoded_sha256"))
+        "doc_id", F.size("c.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("c.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("c.data", 256).alias("decoded_sha256"))

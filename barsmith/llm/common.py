@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +31,15 @@ def bound_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
+def slices(texts: pa.Array, size: int = 1 << 20) -> Iterator[pa.Array]:
+    """Cut a batch of texts into pieces of about ``size`` bytes, so that few are Python objects at once."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    starts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(texts)]
+    for start, end in zip(starts, starts[1:]):
+        if end > start:
+            yield texts[start:end]
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet into the cluster's shared folder and read it back.
 

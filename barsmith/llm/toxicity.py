@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barsmith.llm.common import bound_batches, read, store
+from barsmith.llm.common import bound_batches, read, slices, store
 
 TOKEN = re.compile(r"\w+")
 # Marks of a token are the token itself (with an end sign) and its first letters.
@@ -41,6 +41,7 @@ MAX_MARKS, SAMPLE, LINE_CHARS = 100_000, 6000, 20_000
 # A toxic mark's count is at least this number, however many documents there are, and its
 # rate in toxic documents so many times that in clean ones.
 MIN_COUNT, MIN_RATIO = 4, 20
+LEARNED_ROWS = 100_000  # labelled documents that the model is fitted to
 COUNTS = 5  # documents with more toxic tokens than this less one are treated alike
 REMEMBERED = 250_000  # tokens a Python worker remembers
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -161,8 +162,10 @@ def _lines(text: str | None) -> list[list[str]]:
 @F.arrow_udf(T.ArrayType(T.StringType()))
 def _contexts(texts: pa.Array) -> pa.Array:
     """A text's distinct pairs of a token and the one before it."""
-    return pa.array([sorted({f"{a} {b}" for line in _lines(t.as_py()) for a, b in zip(["", *line], line)})
-                     for t in texts], pa.list_(pa.string()))
+    kind = pa.list_(pa.string())
+    return pa.concat_arrays([pa.array([], kind), *(
+        pa.array([sorted({f"{a} {b}" for line in _lines(t.as_py()) for a, b in zip(["", *line], line)})
+                  for t in part], kind) for part in slices(texts))])
 
 
 def token_evidence(labelled: DataFrame) -> Evidence:
@@ -244,6 +247,20 @@ def _fit_documents(n: np.ndarray, strongest: np.ndarray, toxic: np.ndarray, tota
     return tuple(map(float, weights[:COUNTS])), float(weights[COUNTS])
 
 
+def _tag(texts: list[str | None], field: Field, evidence: Evidence) -> list[dict]:
+    lines = [_lines(t) for t in texts]
+    lengths = np.array([len(line) for x in lines for line in x], np.int64)
+    known = np.fromiter((evidence[w] for x in lines for line in x for w in line), float, lengths.sum())
+    toxic = marginals(field, _features(known, lengths), lengths)[0] if len(lengths) else known
+    rows, end = [], 0
+    for text, own in zip(texts, lines):
+        start, end = end, end + sum(map(len, own))
+        hits = np.flatnonzero(toxic[start:end] >= 0.5)
+        rows.append({"n": len(hits), "strongest": float(known[start:end][hits].max(initial=0.0)),
+                     "spans": _offsets(text, hits) if len(hits) else []})
+    return rows
+
+
 def _tagger(spark: SparkSession, field: Field, evidence: Evidence):
     """Column function: number of toxic tokens, the strongest evidence among them and their spans."""
     model = spark.sparkContext.broadcast((field, evidence))  # bounded by MAX_MARKS
@@ -254,19 +271,10 @@ def _tagger(spark: SparkSession, field: Field, evidence: Evidence):
     @F.arrow_udf(kind)
     def tag(texts: pa.Array) -> pa.Array:
         field, evidence = model.value
-        texts = texts.to_pylist()
-        lines = [_lines(t) for t in texts]
-        lengths = np.array([len(line) for x in lines for line in x], np.int64)
-        known = np.fromiter((evidence[w] for x in lines for line in x for w in line), float, lengths.sum())
-        toxic = marginals(field, _features(known, lengths), lengths)[0] if len(lengths) else known
-        rows, end = [], 0
-        for text, own in zip(texts, lines):
-            start, end = end, end + sum(map(len, own))
-            hits = np.flatnonzero(toxic[start:end] >= 0.5)
-            rows.append({"n": len(hits), "strongest": float(known[start:end][hits].max(initial=0.0)),
-                         "spans": _offsets(text, hits) if len(hits) else []})
         offsets = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-        return pa.array(rows, pa.struct([("n", pa.int32()), ("strongest", pa.float64()), ("spans", pa.list_(offsets))]))
+        kind = pa.struct([("n", pa.int32()), ("strongest", pa.float64()), ("spans", pa.list_(offsets))])
+        return pa.concat_arrays([pa.array([], kind), *(
+            pa.array(_tag(part.to_pylist(), field, evidence), kind) for part in slices(texts))])
 
     return tag
 
@@ -292,11 +300,19 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 3 == 1
 
 
-def toxic_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Learn from the labelled documents that are not held out and score every document."""
+def toxic_scores(spark: SparkSession, base_dir: str, learned_rows: int = LEARNED_ROWS) -> DataFrame:
+    """Learn from the labelled documents that are not held out and score every document.
+
+    Beyond about ``learned_rows`` labelled documents, the model is fitted to that many of
+    them, chosen by a hash of the id. Only their texts are joined with labels.
+    """
     docs = read(spark, base_dir, "documents")
     labels = read(spark, base_dir, "labels").where("toxic is not null").select("doc_id", "toxic")
-    learned = docs.select("doc_id", "text").where(~is_held_out(F.col("doc_id"))).join(labels, "doc_id")
+    labels = labels.where(~is_held_out(F.col("doc_id")))
+    share = min(1.0, learned_rows / max(labels.count(), 1))
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000
+    learned = docs.select("doc_id", "text").where(~is_held_out(F.col("doc_id")) & chosen).join(
+        labels.where(chosen), "doc_id")
     scored = score_texts(docs, train(learned.select("text", "toxic")))
     return scored.select("doc_id", F.coalesce(is_held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "spans")

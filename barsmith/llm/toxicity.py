@@ -41,7 +41,7 @@ MAX_MARKS, SAMPLE, LINE_CHARS = 100_000, 6000, 20_000
 # A toxic mark's count is at least this number, however many documents there are, and its
 # rate in toxic documents so many times that in clean ones.
 MIN_COUNT, MIN_RATIO = 4, 20
-LEARNED_ROWS = 100_000  # labelled documents that the model is fitted to
+LEARNED_ROWS = 20_000  # labelled documents that the model is fitted to
 COUNTS = 5  # documents with more toxic tokens than this less one are treated alike
 REMEMBERED = 250_000  # tokens a Python worker remembers
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"

@@ -88,11 +88,12 @@ def ingest_schwab_payloads(spark: SparkSession, base_dir: str, out_dir: str | No
 def write_bar_store(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the stored bars as a Parquet store (one folder per symbol) and read it back.
 
-    An existing store at the target is left untouched and returned as it is.
+    A finished store at the target is left untouched and returned as it is.
     """
     bars = load(spark, base_dir, "stored_bars")
-    target = f"{out_dir or work_folder(spark, 'bar-store')}/store"
-    store.write_store(bars, target, mode="ignore")
+    target, done = output_folder(spark, f"{out_dir or work_folder(spark, 'bar-store')}/store")
+    if not done:
+        store.write_store(bars, target, mode="errorifexists")
     return store.read_store(spark, target)
 
 
@@ -119,35 +120,45 @@ def featurize(bars: DataFrame) -> DataFrame:
     return scaling.complete_rows(indicators.feature_table(bars))
 
 
-def load_or_fit_scaler(spark: SparkSession, rows: DataFrame, scaler_path: str,
-                       refit: bool = False) -> DataFrame:
-    """Reuse the scaler saved at ``scaler_path`` unless a refit is asked or none exists.
+def load_or_fit_scaler(spark: SparkSession, rows: DataFrame, scaler_path: str) -> DataFrame:
+    """The scaler saved at ``scaler_path``; fitted to ``rows`` and saved there if none is."""
+    path, done = output_folder(spark, scaler_path)
+    if not done:
+        scaling.scaler_fit(rows).write.parquet(path)
+    return spark.read.schema(SCALER_SCHEMA).parquet(path)
+
 
-    A refit is written beside the saved scaler, which stays in place.
-    """
-    if not _exists(spark, f"{scaler_path}/_SUCCESS"):
-        scaling.scaler_fit(rows).write.mode("ignore").parquet(scaler_path)
-    elif refit:
-        scaler_path = _fresh(scaler_path.rstrip("/").rsplit("/", 1)[0], "scaler-refit")
-        scaling.scaler_fit(rows).write.parquet(scaler_path)
-    return spark.read.schema(SCALER_SCHEMA).parquet(scaler_path)
+def write_features(scaled: DataFrame, path: str) -> None:
+    """Write a scaled feature table, one folder per symbol."""
+    scaled.repartition("symbol", F.to_date("timestamp")).write.partitionBy("symbol").parquet(path)
+
+
+def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(SCALED_FEATURES).parquet(path).select(*SCALED_TABLE_COLUMNS)
+
+
+def fitted_features(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Scaled feature rows of ``bars`` and the scaler fitted to these same rows."""
+    rows = materialize(featurize(bars))
+    scaler = materialize(scaling.scaler_fit(rows))
+    return scaling.scaler_transform(rows, scaler).select(*SCALED_TABLE_COLUMNS), scaler
 
 
 def build_feature_store(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                         refit: bool = False) -> DataFrame:
     """Bars to indicators, warm-up dropped, scaler fitted or loaded, features scaled and written.
 
-    Always starts from raw bars. Writes ``<out>/scaler`` and
-    ``<out>/features`` (one folder per symbol); an existing feature output is
-    kept as it is.
+    Always starts from raw bars. Writes ``<out>/scaler`` and ``<out>/features``; a
+    finished scaler or feature table there is kept and used. With ``refit`` both are made
+    anew in a folder of their own under ``<out>``.
     """
     bars = load(spark, base_dir, "stored_bars")
     out = out_dir or work_folder(spark, "feature-store")
+    if refit:
+        out = _fresh(out, "refit")
     target, done = output_folder(spark, f"{out}/features")
     if not done:
         rows = materialize(featurize(bars))
-        scaler = load_or_fit_scaler(spark, rows, f"{out}/scaler", refit)
-        scaled = scaling.scaler_transform(rows, scaler).select(*SCALED_TABLE_COLUMNS)
-        (scaled.repartition("symbol", F.to_date("timestamp")).write
-         .partitionBy("symbol").parquet(target))
-    return spark.read.schema(SCALED_FEATURES).parquet(target).select(*SCALED_TABLE_COLUMNS)
+        scaler = load_or_fit_scaler(spark, rows, f"{out}/scaler")
+        write_features(scaling.scaler_transform(rows, scaler).select(*SCALED_TABLE_COLUMNS), target)
+    return read_feature_table(spark, target)

@@ -16,18 +16,17 @@ from barsmith.sources.payloads import clean_symbol
 BAR_FIELDS = ["open", "high", "low", "close", "volume", "vwap", "transactions"]
 
 
-def first_landed(decoded: DataFrame) -> DataFrame:
-    """The first landed copy of every (symbol, timestamp), keeping arrival and position.
+def first_landed(decoded: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """The first landed copy of every (symbol, timestamp), keeping arrival, position and ``extra`` columns.
 
     Bars without timestamp or close are left out. ``min`` of a struct led by
     (arrival, position) picks the first copy; it aggregates map-side, so a key
     repeated in many payloads is combined before the shuffle.
     """
     usable = decoded.where(F.col("timestamp").isNotNull() & F.col("close").isNotNull())
-    first = usable.groupBy("symbol", "timestamp").agg(
-        F.min(F.struct("arrival", "position", *BAR_FIELDS)).alias("_f"))
-    return first.select("symbol", "timestamp", *[F.col("_f")[c].alias(c)
-                                                  for c in ["arrival", "position", *BAR_FIELDS]])
+    kept = ["arrival", "position", *BAR_FIELDS, *(extra or [])]
+    first = usable.groupBy("symbol", "timestamp").agg(F.min(F.struct(*kept)).alias("_f"))
+    return first.select("symbol", "timestamp", *[F.col("_f")[c].alias(c) for c in kept])
 
 
 def stored_keys(stored: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_ROWS = 2048
+# Rows after which no indicator remembers anything: 300 for the longest frame, then
+# enough for the slowest average (a factor of 0.93 a row) to fade below a double's precision.
+HISTORY_ROWS = 1500
 
 
 def number_rows(bars: DataFrame, key: str = "symbol", ts: str = "timestamp",
@@ -90,3 +93,18 @@ def positioned(bars: DataFrame, halo: int = 0, ahead: int = 0, key: str = "symbo
 
 def block_window(key: str = "symbol") -> WindowSpec:
     return Window.partitionBy(key, "blk").orderBy("i")
+
+
+def with_history(bars: DataFrame, starts: DataFrame, rows: int = HISTORY_ROWS, key: str = "symbol") -> DataFrame:
+    """Bars of the series in ``starts`` from at least ``rows`` bars before their ``start`` on.
+
+    Indicators of these bars equal those of the whole series from ``start`` on. Series begin
+    with a UTC day, which the daily VWAP needs. ``starts`` has one row per series.
+    """
+    day = F.to_date("timestamp")
+    days = (bars.select(key, "timestamp").join(starts, key).groupBy(key, day.alias("_day"))
+            .agg(F.count_if(F.col("timestamp") < F.col("start")).alias("_n")))
+    later = Window.partitionBy(key).orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, 0)
+    first = days.withColumn("_n", F.sum("_n").over(later)).groupBy(key).agg(
+        F.coalesce(F.max(F.when(F.col("_n") >= rows, F.col("_day"))), F.min("_day")).alias("_from"))
+    return bars.join(first, key).where(day >= F.col("_from")).drop("_from")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barsmith.functions.timeutil import EXCHANGE_ZONE, add_days, ntz_literal, to_local
 from barsmith.operators import bars as bar_ops
 from barsmith.operators import datasets, forecasts, indicators, refresh, scaling
+from barsmith.plans import jobs
 from barsmith.schema import HORIZON_STEPS, MODEL_FEATURES, SCALED_TABLE_COLUMNS
 from barsmith.sources import payloads as pl
 from barsmith.sources import store
@@ -273,22 +274,20 @@ def select_model_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
     return feature_rows(spark, base_dir).select(*KEY, *MODEL_FEATURES)
 
 
-def _feature_store(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The scaled feature table and scaler of these tables, built once and then read back."""
-    from barsmith.plans.training import feature_store
-
-    return feature_store(spark, base_dir)
+def _fitted(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The scaled feature rows of the stored bars and the scaler fitted to them."""
+    return jobs.fitted_features(_bars(spark, base_dir))
 
 
 def scaler_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-series mean and population deviation of the 51 model features."""
-    _, scaler = _feature_store(spark, base_dir)
+    _, scaler = _fitted(spark, base_dir)
     return scaler.select("symbol", "feature", "mean", "scale", "n")
 
 
 def scaled_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feature rows standardised with a scaler fitted on the same rows (the feature store)."""
-    scaled, _ = _feature_store(spark, base_dir)
+    """Feature rows standardised with a scaler fitted on the same rows."""
+    scaled, _ = _fitted(spark, base_dir)
     return scaled
 
 
@@ -299,7 +298,7 @@ def scaler_transform(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scaler_inverse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scaled closes returned to price units with each series' scaler."""
-    scaled, scaler = _feature_store(spark, base_dir)
+    scaled, scaler = _fitted(spark, base_dir)
     closes = scaled.select(*KEY, F.col("close").alias("scaled_close"))
     return scaling.scaler_inverse(closes, scaler).select(*KEY, "scaled_close", "close_restored")
 

@@ -1,290 +1,138 @@
-"""Training, explanation and forecasting jobs over a folder of stored tables.
+"""Training, explanation and validation of the forecast models.
 
-Artifacts (feature store, scaler, models with their feature lists, metrics)
-are written under a folder derived from the input folder inside the shared
-checkpoint folder, so a scoring job loads the models a training job saved
-instead of refitting them.
+Each call trains anew and writes its run (models with their feature lists, scaler, metrics)
+into a fresh folder. A run that is to serve forecasts is published in a model registry, from
+which :mod:`barsmith.plans.serving` loads it.
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
-import uuid
-
-from barsmith import __version__
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.functions.timeutil import add_days, ntz_literal
 from barsmith.models import sequence, shapley, trees
-from barsmith.operators import refresh, scaling
+from barsmith.models.registry import Registry
+from barsmith.operators import scaling
 from barsmith.operators.forecasts import feature_importance, prune_features
 from barsmith.operators.indicators import feature_table
 from barsmith.plans import jobs
-from barsmith.schema import HORIZON_STEPS, MODEL_FEATURES, SCALED_TABLE_COLUMNS
-from barsmith.session import materialize, shared_root
-from barsmith.sources import payloads as pl
-from barsmith.sources import store
-from barsmith.sources.tables import load, table_path
+from barsmith.schema import HORIZON_STEPS, MODEL_FEATURES
+from barsmith.session import materialize, work_folder
+from barsmith.sources.tables import load
 
 TREE_PARAMS = trees.TreeParams()
+TREES, SEQUENCE = "horizon-trees", "sequence"  # names in the registry
 
 
-INPUT_TABLES = ("stored_bars", "symbols", "polygon_payloads", "schwab_payloads")
-
-
-def _fingerprint(spark: SparkSession, base_dir: str) -> str:
-    """Library version, input folder and the size and time of its input files."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [__version__, os.path.abspath(base_dir)]
-    for name in INPUT_TABLES:
-        p = jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
-        fs = p.getFileSystem(conf)
-        if fs.exists(p):
-            st = fs.getContentSummary(p)
-            parts.append(f"{name}:{st.getLength()}:{fs.getFileStatus(p).getModificationTime()}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
-
+def _features(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Scaled feature rows of the stored bars and the scaler fitted to them."""
+    return jobs.fitted_features(load(spark, base_dir, "stored_bars"))
 
-def artifact_folder(spark: SparkSession, base_dir: str, name: str, root: str | None = None) -> str:
-    """Where the artifacts of ``name`` for the tables in ``base_dir`` live.
 
-    Keyed by the library version and the input files, under ``root`` or the
-    shared checkpoint folder.
-    """
-    d = root or shared_root(spark)
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for model artifacts")
-    return f"{d.rstrip('/')}/barsmith-artifacts/{_fingerprint(spark, base_dir)}/{name}"
-
-
-def _run_dir(spark: SparkSession, folder: str) -> tuple[str, bool]:
-    """The finished run under ``folder`` (and True), or a fresh run folder to write into.
-
-    Runs never write into an existing folder, so nothing written earlier is
-    replaced; a marker names the run that finished first.
-    """
-    marker = f"{folder}/_DONE"
-    if jobs._exists(spark, marker):
-        return f"{folder}/{spark.read.text(marker).first()[0]}", True
-    return f"{folder}/run-{uuid.uuid4().hex[:12]}", False
+def _parts(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Training rows, validation rows with a next close, and the scaler."""
+    scaled, scaler = _features(spark, base_dir)
+    rows = trees.prepare_training(scaled)
+    return (rows.where("split = 'train'"), rows.where("split = 'validation' and target_1 is not null"), scaler)
 
 
-def _finish(spark: SparkSession, folder: str, run_dir: str) -> str:
-    """Record ``run_dir`` as finished unless another run already was; return the recorded run."""
-    run = run_dir.rstrip("/").rsplit("/", 1)[1]
-    spark.createDataFrame([(run,)], "s string").coalesce(1).write.mode("ignore").text(f"{folder}/_DONE")
-    return f"{folder}/{spark.read.text(f'{folder}/_DONE').first()[0]}"
-
-
-def feature_store(spark: SparkSession, base_dir: str, root: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """The scaled feature table and its scaler, built once per input folder."""
-    folder = artifact_folder(spark, base_dir, "feature-store", root)
-    scaled = jobs.build_feature_store(spark, base_dir, out_dir=folder)
-    scaler = spark.read.schema(jobs.SCALER_SCHEMA).parquet(f"{folder}/scaler")
-    return scaled, scaler
-
-
-def _training_table(spark, base_dir):
-    scaled, scaler = feature_store(spark, base_dir)
-    return trees.prepare_training(scaled), scaler
-
-
-def train_multi_horizon(spark: SparkSession, scaled: DataFrame, scaler: DataFrame, base: str,
+def train_multi_horizon(spark: SparkSession, scaled: DataFrame, scaler: DataFrame, folder: str,
                         params: trees.TreeParams = TREE_PARAMS, steps: int = HORIZON_STEPS) -> DataFrame:
-    """Twelve step models on the supervised table; writes models, metrics and predictions."""
-    folder, done = _run_dir(spark, base)
-    if not done:
-        sup = trees.prepare_training(scaled, steps)
-        train = sup.where(F.col("split") == "train")
-        models = trees.fit_horizons(train, range(1, steps + 1), params)
-        trees.save_horizons(spark, models, MODEL_FEATURES, f"{folder}/models")
-        pred = trees.validation_predictions(sup, models, MODEL_FEATURES, scaler)
-        pred.write.parquet(f"{folder}/validation_predictions")
-        trees.metrics_by_step(spark.read.parquet(f"{folder}/validation_predictions")).write.parquet(
-            f"{folder}/validation_metrics")
-        folder = _finish(spark, base, folder)
-    return spark.read.parquet(f"{folder}/validation_predictions")
-
-
-def train_multi_horizon_trees(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One boosted-tree model per horizon 1-12, validated on the later part of each series."""
-    scaled, scaler = feature_store(spark, base_dir)
-    return train_multi_horizon(spark, scaled, scaler, artifact_folder(spark, base_dir, "multi-horizon"))
-
-
-def _horizon_models(spark, base_dir):
-    train_multi_horizon_trees(spark, base_dir)
-    folder, _ = _run_dir(spark, artifact_folder(spark, base_dir, "multi-horizon"))
-    return trees.load_horizons(spark, f"{folder}/models")
-
-
-def batch_score_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score every scaled feature row with the saved step models, in price units."""
-    models, features = _horizon_models(spark, base_dir)
-    scaled, scaler = feature_store(spark, base_dir)
-    scored = trees.score(scaled, models, features)
-    return trees.to_price(scored, scaler, ["prediction"]).select(
-        "symbol", "timestamp", F.col("step").cast("int").alias("step"), "prediction")
-
-
-def _single_step(spark, base_dir):
-    """First model, attributions, pruning and refit for the next-bar close."""
-    base = artifact_folder(spark, base_dir, "single-step")
-    folder, done = _run_dir(spark, base)
-    if not done:
-        sup, scaler = _training_table(spark, base_dir)
-        train = sup.where(F.col("split") == "train")
-        val = sup.where((F.col("split") == "validation") & F.col("target_1").isNotNull())
-        first = trees.fit_horizons(train, [1], TREE_PARAMS)[1]
-        trees.save_horizons(spark, {1: first}, MODEL_FEATURES, f"{folder}/first")
-        phi = shapley.shapley_values(val, train, f"{folder}/first/step_1", MODEL_FEATURES)
-        phi.write.parquet(f"{folder}/attributions")
-        phi = spark.read.parquet(f"{folder}/attributions")
-        pos = spark.createDataFrame([(f, k) for k, f in enumerate(MODEL_FEATURES)], "feature string, feature_pos int")
-        imp = (phi.join(pos, "feature").withColumn("run_id", F.lit(1).cast("long")))
-        choice = prune_features(feature_importance(imp))
-        choice.write.parquet(f"{folder}/pruning")
-        kept = [r["feature"] for r in spark.read.parquet(f"{folder}/pruning")
-                .where(~F.col("dropped")).orderBy("feature_pos").collect()]
-        refit = trees.fit_horizons(train, [1], TREE_PARAMS, features=kept)[1]
-        trees.save_horizons(spark, {1: refit}, kept, f"{folder}/refit")
-        p_first = trees.validation_predictions(val, {1: first}, MODEL_FEATURES, scaler)
-        p_refit = trees.validation_predictions(val, {1: refit}, kept, scaler)
-        p_refit.write.parquet(f"{folder}/validation_predictions")
-        rm = [trees.metrics_by_step(p).withColumn("model", F.lit(name))
-              for name, p in (("first", p_first), ("refit", p_refit))]
-        rm[0].unionByName(rm[1]).write.parquet(f"{folder}/validation_metrics")
-        folder = _finish(spark, base, folder)
-    return folder
+    """One model per step; writes models, scaler, validation predictions and metrics to ``folder``."""
+    sup = trees.prepare_training(scaled, steps)
+    models = trees.fit_horizons(sup.where("split = 'train'"), range(1, steps + 1), params)
+    trees.save_horizons(spark, models, MODEL_FEATURES, f"{folder}/models")
+    scaler.write.parquet(f"{folder}/scaler")
+    trees.validation_predictions(sup, models, MODEL_FEATURES, scaler).write.parquet(f"{folder}/validation_predictions")
+    pred = spark.read.parquet(f"{folder}/validation_predictions")
+    trees.metrics_by_step(pred).write.parquet(f"{folder}/validation_metrics")
+    return pred
+
+
+def train_multi_horizon_trees(spark: SparkSession, base_dir: str, params: trees.TreeParams = TREE_PARAMS,
+                              registry: Registry | None = None) -> DataFrame:
+    """One boosted-tree model per horizon 1-12, validated on the later part of each series and published."""
+    folder = work_folder(spark, "horizon-trees")
+    pred = train_multi_horizon(spark, *_features(spark, base_dir), folder, params)
+    (registry or Registry.of_tables(spark, base_dir)).publish(TREES, folder)
+    return pred
+
+
+def explain_next_bar(spark: SparkSession, base_dir: str, folder: str, params: trees.TreeParams = TREE_PARAMS):
+    """Fit the next-bar model and write its attributions for all validation rows.
+
+    Returns training rows, validation rows, scaler and the model.
+    """
+    train, val, scaler = _parts(spark, base_dir)
+    model = trees.fit_horizons(train, [1], params)[1]
+    trees.save_horizons(spark, {1: model}, MODEL_FEATURES, f"{folder}/first")
+    shapley.shapley_values(val, train, f"{folder}/first/step_1", MODEL_FEATURES).write.parquet(f"{folder}/attributions")
+    return train, val, scaler, model
 
 
-def train_single_step_trees(spark: SparkSession, base_dir: str) -> DataFrame:
+def train_single_step_trees(spark: SparkSession, base_dir: str, params: trees.TreeParams = TREE_PARAMS) -> DataFrame:
     """Next-bar model, explained, pruned of weak features and refitted; validation predictions."""
-    folder = _single_step(spark, base_dir)
-    return spark.read.parquet(f"{folder}/validation_predictions")
-
-
-def shap_attributions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Shapley attributions of the first next-bar model on its validation rows."""
-    folder = _single_step(spark, base_dir)
+    folder = work_folder(spark, "next-bar-trees")
+    train, val, scaler, first = explain_next_bar(spark, base_dir, folder, params)
+    places = spark.createDataFrame(list(zip(MODEL_FEATURES, range(len(MODEL_FEATURES)))),
+                                   "feature string, feature_pos int")
+    phi = spark.read.parquet(f"{folder}/attributions").join(places, "feature").withColumn("run_id", F.lit(1).cast("long"))
+    prune_features(feature_importance(phi)).write.parquet(f"{folder}/pruning")
+    kept = [r.feature for r in spark.read.parquet(f"{folder}/pruning").where("not dropped").orderBy("feature_pos").collect()]
+    refit = trees.fit_horizons(train, [1], params, features=kept)[1]
+    trees.save_horizons(spark, {1: refit}, kept, f"{folder}/refit")
+    predictions = {"first": trees.validation_predictions(val, {1: first}, MODEL_FEATURES, scaler),
+                   "refit": trees.validation_predictions(val, {1: refit}, kept, scaler)}
+    for name, pred in predictions.items():
+        pred.write.parquet(f"{folder}/validation_predictions/model={name}")
+    saved = spark.read.parquet(f"{folder}/validation_predictions")
+    for name in predictions:
+        trees.metrics_by_step(saved.where(F.col("model") == name)).write.parquet(f"{folder}/validation_metrics/model={name}")
+    return saved.where("model = 'refit'").drop("model")
+
+
+def shap_attributions(spark: SparkSession, base_dir: str, params: trees.TreeParams = TREE_PARAMS) -> DataFrame:
+    """Shapley attributions of the next-bar model on its validation rows."""
+    folder = work_folder(spark, "attributions")
+    explain_next_bar(spark, base_dir, folder, params)
     return spark.read.parquet(f"{folder}/attributions").select("symbol", "timestamp", "feature", "phi")
 
 
-def early_stopping_trees(spark: SparkSession, base_dir: str, patience: int = 5,
-                         min_gain: float = 1e-4) -> DataFrame:
-    """Validation loss per boosting round; stop after ``patience`` rounds without gain."""
-    base = artifact_folder(spark, base_dir, "early-stopping")
-    folder, done = _run_dir(spark, base)
-    if not done:
-        sup, _ = _training_table(spark, base_dir)
-        train = sup.where(F.col("split") == "train")
-        val = sup.where((F.col("split") == "validation") & F.col("target_1").isNotNull())
-        model = trees.fit_horizons(train, [1], TREE_PARAMS)[1]
-        tr = trees.assemble(train)
-        va = trees.assemble(val)
-        train_curve = model.evaluateEachIteration(tr.select("features", "target_1"), "squared")
-        val_curve = model.evaluateEachIteration(va.select("features", "target_1"), "squared")
-        rows, reference, since = [], float("inf"), 0
-        for r, (tl, vl) in enumerate(zip(train_curve, val_curve), start=1):
-            rows.append((r, float(tl), float(vl)))
-            if vl <= reference - min_gain:
-                reference, since = vl, 0
-            else:
-                since += 1
-            if since >= patience:
-                break
-        best_round = min(range(len(rows)), key=lambda k: (rows[k][2], k)) + 1
-        curve = spark.createDataFrame(
-            [(r, tl, vl, r == best_round) for r, tl, vl in rows],
-            "round int, train_loss double, validation_loss double, is_best boolean")
-        curve.write.parquet(f"{folder}/curve")
-        best_params = trees.TreeParams(**{**TREE_PARAMS.__dict__, "max_iter": best_round})
-        kept = trees.fit_horizons(train, [1], best_params)[1]
-        trees.save_horizons(spark, {1: kept}, MODEL_FEATURES, f"{folder}/best")
-        folder = _finish(spark, base, folder)
-    return spark.read.parquet(f"{folder}/curve")
-
+def early_stopping_trees(spark: SparkSession, base_dir: str, patience: int = 5, min_gain: float = 1e-4,
+                         params: trees.TreeParams = TREE_PARAMS) -> DataFrame:
+    """Losses per boosting round, ended after ``patience`` rounds without a gain of over ``min_gain``.
 
-def _refreshed_bars(spark, base_dir, folder, symbols_filter: DataFrame | None = None) -> DataFrame:
-    """Store merged with landed payloads (optionally only for some symbols), written first."""
-    stored = load(spark, base_dir, "stored_bars")
-    poly, schw = load(spark, base_dir, "polygon_payloads"), load(spark, base_dir, "schwab_payloads")
-    decoded = pl.decode_both(poly, schw)
-    if symbols_filter is not None:
-        decoded = decoded.join(symbols_filter, "symbol", "left_semi")
-    merged = store.upsert(stored, decoded)
-    store.write_store(merged, f"{folder}/store", mode="errorifexists")
-    return store.read_store(spark, f"{folder}/store")
-
-
-def _newest_rows(rows: DataFrame, k: int = 1) -> DataFrame:
-    w = Window.partitionBy("symbol").orderBy(F.col("timestamp").desc())
-    return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
-
-
-def forecast_trees_latest(spark: SparkSession, base_dir: str, as_of: str = "2024-06-29 00:00:00",
-                          max_days: int = 200) -> DataFrame:
-    """Refresh bars, rebuild features from the last ``max_days``, score each newest bar for 12 steps."""
-    models, features = _horizon_models(spark, base_dir)
-    _, scaler = feature_store(spark, base_dir)
-    folder = artifact_folder(spark, base_dir, "forecast-trees") + f"/run-{uuid.uuid4().hex[:12]}"
-    bars = _refreshed_bars(spark, base_dir, folder)
-    recent = bars.where(F.col("timestamp") >= add_days(ntz_literal(as_of), -max_days))
-    rows = materialize(jobs.featurize(recent))
-    scaled = scaling.scaler_transform(rows, scaler)
-    newest = _newest_rows(scaled)
-    scored = trees.score(newest, models, features)
-    out = trees.to_price(scored, scaler, ["prediction"])
-    return out.select("symbol", F.col("timestamp").alias("origin"), F.col("step").cast("int").alias("step"),
-                      "prediction")
+    Trees are added one by one to those that exist; the model of the best round is saved.
+    """
+    folder = work_folder(spark, "early-stopping")
+    train, val, _ = _parts(spark, base_dir)
+    model, curve = trees.boost_until_stalled(train, val, "target_1", params, patience, min_gain)
+    trees.save_horizons(spark, {1: model}, MODEL_FEATURES, f"{folder}/best")
+    best = min(curve, key=lambda row: (row[2], row[0]))[0]
+    rows = [(number, train_loss, loss, number == best) for number, train_loss, loss in curve]
+    spark.createDataFrame(rows, "round int, train_loss double, validation_loss double, is_best boolean").write.parquet(
+        f"{folder}/curve")
+    return spark.read.parquet(f"{folder}/curve")
 
 
-def train_sequence_forecaster(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Learn the next 12 closes from 48-bar windows of scaled features under absolute loss."""
-    scaled, scaler = feature_store(spark, base_dir, root)
-    base = artifact_folder(spark, base_dir, "sequence", root)
-    folder, done = _run_dir(spark, base)
-    if not done:
-        sequence.train_job(spark, scaled, scaler, folder)
-        folder = _finish(spark, base, folder)
-    return spark.read.parquet(f"{folder}/validation_predictions")
+def train_sequence_forecaster(spark: SparkSession, base_dir: str, registry: Registry | None = None) -> DataFrame:
+    """Learn the next 12 closes from 48-bar windows of scaled features under absolute loss, and publish."""
+    folder = work_folder(spark, "sequence")
+    scaled, scaler = _features(spark, base_dir)
+    pred = sequence.train_job(spark, scaled, scaler, folder)
+    scaler.write.parquet(f"{folder}/scaler")
+    (registry or Registry.of_tables(spark, base_dir)).publish(SEQUENCE, folder)
+    return pred
 
 
 def tune_sequence_forecaster(spark: SparkSession, base_dir: str, trials: int = 100, seed: int = 42) -> DataFrame:
     """Seeded search over sequence-forecaster settings, scored on the validation windows."""
-    scaled, _ = feature_store(spark, base_dir)
-    base = artifact_folder(spark, base_dir, f"sequence-tuning-{trials}-{seed}")
-    folder, done = _run_dir(spark, base)
-    if not done:
-        sequence.tune_job(spark, scaled, folder, trials, seed)
-        folder = _finish(spark, base, folder)
-    return spark.read.parquet(f"{folder}/trials")
-
-
-def forecast_sequence_latest(spark: SparkSession, base_dir: str, as_of: str = "2024-06-29 00:00:00") -> DataFrame:
-    """Refresh stale series, rebuild features, forecast 12 closes from the newest 48-bar window."""
-    train_sequence_forecaster(spark, base_dir)
-    _, scaler = feature_store(spark, base_dir)
-    seq_folder, _ = _run_dir(spark, artifact_folder(spark, base_dir, "sequence"))
-    model = sequence.load(spark, f"{seq_folder}/model")
-    folder = artifact_folder(spark, base_dir, "forecast-sequence") + f"/run-{uuid.uuid4().hex[:12]}"
-    stale = refresh.stale_series(load(spark, base_dir, "symbols"), load(spark, base_dir, "stored_bars"), as_of)
-    stale_symbols = stale.where(F.col("stale")).select("symbol")
-    bars = _refreshed_bars(spark, base_dir, folder, stale_symbols)
-    rows = materialize(jobs.featurize(bars))
-    scaled = scaling.scaler_transform(rows, scaler).select(*SCALED_TABLE_COLUMNS)
-    pred = sequence.forecast_newest(scaled, model)
-    out = trees.to_price(pred, scaler, ["prediction"])
-    return out.select("symbol", "origin", F.col("step").cast("int").alias("step"), "prediction")
-
+    scaled, _ = _features(spark, base_dir)
+    return sequence.tune_job(spark, scaled, work_folder(spark, "sequence-tuning"), trials, seed)
 
 
-def planted_signal_importance(spark: SparkSession, bars: DataFrame, folder: str,
-                              extra_features=("noise",)) -> DataFrame:
+def planted_signal_importance(spark: SparkSession, bars: DataFrame, extra_features=("noise",),
+                              params: trees.TreeParams = TREE_PARAMS) -> DataFrame:
     """Train the horizon models on ``bars`` plus extra input columns; rank inputs by attribution.
 
     ``bars`` carries the bar columns and ``extra_features``. Features are
@@ -292,10 +140,9 @@ def planted_signal_importance(spark: SparkSession, bars: DataFrame, folder: str,
     step models are trained as in :func:`train_multi_horizon`, and each
     input's importance is its mean absolute Shapley value for the next-bar
     model over the validation rows. Per-step validation MAE and the MAE of
-    predicting each series' mean training target are written to
-    ``<folder>/validation_mae``.
+    predicting each series' mean training target are written beside the models.
     """
-    folder = f"{folder}/run-{uuid.uuid4().hex[:12]}"
+    folder = work_folder(spark, "planted-signal")
     extra = list(extra_features)
     feats = MODEL_FEATURES + extra
     rows = scaling.complete_rows(feature_table(bars)).join(
@@ -305,7 +152,7 @@ def planted_signal_importance(spark: SparkSession, bars: DataFrame, folder: str,
     scaled = scaling.scaler_transform(rows, scaler, columns=feats)
     sup = trees.prepare_training(scaled)
     train = sup.where(F.col("split") == "train")
-    models = trees.fit_horizons(train, range(1, HORIZON_STEPS + 1), TREE_PARAMS, features=feats)
+    models = trees.fit_horizons(train, range(1, HORIZON_STEPS + 1), params, features=feats)
     trees.save_horizons(spark, models, feats, f"{folder}/models")
     pred = trees.validation_predictions(sup, models, feats, scaler)
     base = train.select("symbol", *[F.col(f"target_{k}") for k in range(1, HORIZON_STEPS + 1)])

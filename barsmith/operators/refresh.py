@@ -6,11 +6,12 @@ reading the clock, so plans are reproducible.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.functions.timeutil import (EXCHANGE_ZONE, add_days, add_minutes, in_regular_session,
-                                         ntz_literal, to_local, utc_to_epoch_micros)
+from barsmith.functions.timeutil import (EXCHANGE_ZONE, SESSION_OPEN_MICROS, add_days, add_minutes,
+                                         in_regular_session, micros_of_day, ntz_literal, to_local,
+                                         utc_to_epoch_micros)
 
 # Look-back for a series with nothing stored, and the longest request piece,
 # per vendor (days).
@@ -18,6 +19,8 @@ FIRST_LOAD_DAYS = {"polygon": 730, "schwab": 10}
 PIECE_DAYS = {"polygon": 90, "schwab": 10}
 # The second vendor's requests end no later than this UTC time of day.
 SCHWAB_DAY_END = "21:00:00"
+# Five-minute bars of a regular session.
+BAR_MICROS, SESSION_BARS = 300_000_000, 78
 
 
 def _as_of(as_of) -> Column:
@@ -85,6 +88,37 @@ def gate_by_session(pieces: DataFrame, as_of="2024-06-28 20:00:00", zone: str =
     return pieces.where((F.col("vendor") != "schwab") | open_now)
 
 
+def missing_sessions(bars: DataFrame, symbols: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
+    """Unbroken runs of session bars that a series lacks between its first and last bar.
+
+    A market day is a local weekday with a stored bar of any symbol from 09:30 to before
+    16:00; on each one a bar is expected every five minutes. A series' bars of a day are at most
+    ``SESSION_BARS`` places, so what is missing follows from one small set per series and day.
+    """
+    since_open = micros_of_day(F.col("local")) - SESSION_OPEN_MICROS
+    local = bars.select("symbol", "timestamp", to_local("timestamp", zone).alias("local")).select(
+        "symbol", "timestamp", F.to_date("local").alias("day"), since_open.alias("since_open"))
+    session = local.where(F.dayofweek("day").between(2, 6) & (F.col("since_open") >= 0)
+                          & (F.col("since_open") < SESSION_BARS * BAR_MICROS))
+    held = session.where(F.col("since_open") % BAR_MICROS == 0).groupBy("symbol", "day").agg(
+        F.collect_set((F.col("since_open") / BAR_MICROS).cast("int")).alias("held"))
+    spans = local.groupBy("symbol").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"),
+                                        F.sequence(F.min("day"), F.max("day")).alias("days"))
+    expected = spans.select("symbol", "first", "last", F.explode("days").alias("day")).join(
+        session.select("day").distinct(), "day")
+    places = F.array_except(F.sequence(F.lit(0), F.lit(SESSION_BARS - 1)), F.coalesce("held", F.array().cast("array<int>")))
+    opening = F.timestamp_add("MICROSECOND", F.lit(SESSION_OPEN_MICROS), F.col("day").cast("timestamp_ntz"))
+    missing = (expected.join(held, ["symbol", "day"], "left").select("*", F.explode(places).alias("place"))
+               .withColumn("at", F.convert_timezone(F.lit(zone), F.lit("UTC"), F.timestamp_add(
+                   "MICROSECOND", F.col("place").cast("long") * F.lit(BAR_MICROS), opening)))
+               .where("at between first and last"))
+    order = Window.partitionBy("symbol", "day").orderBy("place")
+    runs = missing.withColumn("run", F.col("place") - F.row_number().over(order)).groupBy("symbol", "day", "run").agg(
+        F.min("at").alias("gap_start"), add_minutes(F.max("at"), 5).alias("gap_end"), F.count("*").alias("n_missing"))
+    return runs.join(symbols.select("symbol", "vendor"), "symbol", "left").select(
+        "symbol", "vendor", "gap_start", "gap_end", "n_missing")
+
+
 def market_hours_flag(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     """Mark each bar inside or outside its exchange's regular session (local time)."""
     zones = symbols.select("symbol", "timezone")

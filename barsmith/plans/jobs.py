@@ -32,6 +32,11 @@ def _fresh(parent: str, name: str) -> str:
     return f"{parent.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def fresh_folder(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
+    """A new folder for a job's run, under ``out_dir`` or the session's shared folder."""
+    return _fresh(out_dir, name) if out_dir else work_folder(spark, name)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -115,6 +120,17 @@ def plan_refresh(spark: SparkSession, base_dir: str, as_of: str = "2024-06-28 20
     return spark.read.parquet(target)
 
 
+def plan_gap_repair(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Find session bars missing inside the stored history and write requests for them.
+
+    Refreshes ask only for what follows the newest bar, so they never fill such gaps.
+    """
+    gaps = refresh.missing_sessions(load(spark, base_dir, "stored_bars"), load(spark, base_dir, "symbols"))
+    target = f"{fresh_folder(spark, 'gap-repair', out_dir)}/requests"
+    gaps.write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def featurize(bars: DataFrame) -> DataFrame:
     """Feature rows from raw bars: indicators with incomplete rows dropped."""
     return scaling.complete_rows(indicators.feature_table(bars))

@@ -36,6 +36,7 @@ ADDRESS = r"(?:https?|ftp|postgres|mysql|mongodb|redis|amqp)://[^\s\"'<>]+"
 MIN_ASSIGNED, MIN_ACCESS = 6, 20
 SCOPE = 300
 MASK = "[secret]"
+PIECE = 1024  # characters of the pieces that long texts are cut into
 
 STRONG = ["assign", "access", "hex"]
 WEAK = ["account", "mixed", "address"]
@@ -137,23 +138,37 @@ def scan_documents(docs: DataFrame) -> DataFrame:
         _listed("base").alias("base"), _listed("spans").alias("spans"))
 
 
+def _between(pieces: Column, start: Column, end: Column) -> Column:
+    """The text from ``start`` to ``end``, from ``pieces`` of ``PIECE`` characters.
+
+    Counting characters from a text's beginning for each span would cost the square of its length.
+    """
+    first, last = F.floor(start / PIECE).cast("int"), F.floor(end / PIECE).cast("int")
+    inner = F.array_join(F.slice(pieces, first + 2, F.greatest(last - first - 1, F.lit(0))), "")
+    head, tail = F.coalesce(F.get(pieces, first), F.lit("")), F.coalesce(F.get(pieces, last), F.lit(""))
+    return F.when(first == last, head.substr(start % PIECE + 1, end - start)).otherwise(
+        F.concat(head.substr(start % PIECE + 1, F.lit(PIECE)), inner, tail.substr(F.lit(1), end % PIECE)))
+
+
 def mask_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with every reported span of ``text`` replaced by a mask; texts without spans stay as they are."""
     key, hits = fresh_name(docs, "key"), fresh_name(docs, "spans")
     spans = (_with_spans(docs).where(F.size("spans") > 0).select(F.col("key").alias(key), F.col("spans").alias(hits))
              .dropDuplicates([key]))
-    text = F.col("text")
+    text, pieces_of = F.col("text"), fresh_name(docs, "pieces")
     start = F.struct(F.expr("cast(array() as array<string>)").alias("out"), F.lit(0).alias("at"))
 
     def step(state: Column, span: Column) -> Column:
-        clean = text.substr(state.at + 1, F.greatest(span["start"] - state.at, F.lit(0)))
+        clean = _between(F.col(pieces_of), state.at, F.greatest(span["start"], state.at))
         new = F.when(span["start"] >= state.at, F.array(clean, F.lit(MASK))).otherwise(
             F.expr("cast(array() as array<string>)"))
         return F.struct(F.concat(state.out, new).alias("out"), F.greatest(state.at, span["end"]).alias("at"))
 
     pieces = F.aggregate(hits, start, step, lambda s: F.concat(
-        s.out, F.array(text.substr(s.at + 1, F.length(text)))))
-    joined = docs.withColumn(key, row_key()).join(spans, key, "left").withColumn(hits, pieces)
+        s.out, F.array(_between(F.col(pieces_of), s.at, F.length(text)))))
+    cut = F.when(F.col(hits).isNotNull(), F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)))
+    joined = (docs.withColumn(key, row_key()).join(spans, key, "left").withColumn(pieces_of, cut)
+              .withColumn(hits, pieces))
     changed = F.col(hits).isNotNull()
     new = {"text": F.when(changed, F.array_join(hits, "")).otherwise(text)}
     if "n_chars" in docs.columns:

@@ -8,8 +8,9 @@ highest slice down, rows are settled as certain or still equal, until ``k`` are
 certain. Rows that are equal to the end have the same score, and the smaller ids win.
 
 Query rows meet the index in blocks, never row by row, and each block returns ``k``
-rows per query. Vectors that are NULL, empty or hold a NULL or non-finite component
-take no part, and vectors of different lengths are not compared. Rows with the
+rows per query. Vectors that are NULL, empty or hold a component that is NULL, not
+finite or ``LARGEST`` or more take no part, nor do rows without an id. Vectors of
+different lengths are not compared. Rows with the
 query's own id are no candidates for it; a repeated query row is answered again. With
 fewer than ``k`` candidates all are returned. An empty table gives an empty result.
 """
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from barsmith.llm.common import read, store
 
 SCALE = 256
+LARGEST = 1 << 19  # scores of up to 512 components below this fit a long
 BLOCK_ROWS = 1 << 16
 QUERY_ROWS = 64
 BLOCK = "dims int, ids binary, low binary, slices binary"
@@ -164,8 +166,8 @@ def _group_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def search_top(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The ``k`` best rows of ``vectors`` for every row of ``queries`` (both ``vec_id`` and ``embedding``)."""
-    usable = "size(embedding) > 0 and forall(embedding, x -> x is not null and abs(x) < double('infinity'))"
-    columns = ["vec_id", F.monotonically_increasing_id().alias("number"), "embedding"]
+    usable = f"vec_id is not null and size(embedding) > 0 and forall(embedding, x -> x is not null and abs(x) < {LARGEST})"
+    columns = [F.col("vec_id").cast("long").alias("vec_id"), F.monotonically_increasing_id().alias("number"), "embedding"]
     index = store(vectors.where(usable).select(*columns).mapInArrow(_build_index, BLOCK), "index")
     asked = store(queries.where(usable).select(*columns).mapInArrow(_group_queries, QUERIES), "queries")
     # Blocks against groups of queries: every task gets some of either.

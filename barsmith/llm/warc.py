@@ -25,11 +25,12 @@ from pyspark.sql import types as T
 from barsmith.llm.common import bound_batches, read
 
 EPOCH = "1970-01-01T00:00:00Z"
-HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)|<!doctype[^>]*>")
-TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)(?:</title\s*>|\Z)")
-LINK = re.compile(r"""(?is)<a\s[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
-BREAK = re.compile(r"(?i)</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|nav|footer|header|blockquote|pre)\b[^>]*>")
-TAG = re.compile(r"<[a-zA-Z/][^>]*>")
+# A tag ends before the next "<" at the latest, so that many unclosed ones cost no more than others.
+HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)|<!doctype[^<>]*>")
+TITLE = re.compile(r"(?is)<title\b[^<>]*>(.*?)(?:</title\s*>|\Z)")
+LINK = re.compile(r"""(?is)<a\s[^<>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
+BREAK = re.compile(r"(?i)</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|nav|footer|header|blockquote|pre)\b[^<>]*>")
+TAG = re.compile(r"<[a-zA-Z/][^<>]*>")
 
 
 def page_parts(html: str | None) -> dict:

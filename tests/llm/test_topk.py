@@ -41,3 +41,9 @@ def test_repeated_rows_and_empty_tables(spark):
     assert sorted(map(tuple, got)) == [(0, 1, 1, 256 * 512), (0, 2, 1, 256 * 512), (1, 1, 0, 256 * 512), (1, 1, 0, 256 * 512)]
     assert topk.search_top(frame.limit(0), frame, 5).count() == 0
     assert topk.search_top(frame, frame.limit(0), 5).count() == 0
+
+
+def test_rows_without_id_and_huge_components_take_no_part(spark):
+    frame = spark.createDataFrame([(None, [3.0], 0), (1, [1.0], 0), (2, [2.0], 0), (3, [1e30], 0)], SCHEMA)
+    got = topk.search_top(frame, frame, 5).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 2, 256 * 512), (2, 1, 1, 256 * 512)]

@@ -3,6 +3,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import re
+import time
 
 from barsmith.llm import warc
 
@@ -18,6 +19,13 @@ def test_text_title_and_links():
     assert warc.page_parts("<p>" * 100000 + "x")["text"] == "x"
 
 
+def test_unclosed_tags_take_no_longer_than_others():
+    start = time.monotonic()
+    for tag in ("<a ", "<p ", "<title ", "<!doctype ", "<"):
+        warc.page_parts(tag * 300_000)
+    assert time.monotonic() - start < 20
+
+
 def test_records_are_linked_and_files_can_be_read_back(spark, tmp_path):
     rows = [(1, "http://a/", PAGE, "<urn:x:1>", "Server: s\r\nX-Y: z"), (2, None, None, None, None),
             (3, "http://b/", "plain\r\n\r\ntext", None, ""), (3, "http://b/", "plain\r\n\r\ntext", None, "")]

@@ -87,3 +87,22 @@ def feature_quantiles(rows: DataFrame, key: str = "symbol", columns=MODEL_FEATUR
     long = wide.select(key, rows_.alias("_r")).select(key, "_r.feature", "_r.q")
     return long.where(F.col("q").isNotNull()).select(
         key, "feature", *[F.col("q")[k].alias(n) for k, n in enumerate(names)])
+
+
+def feature_drift(train: DataFrame, recent: DataFrame, max_shift: float = 1.0, key: str = "symbol",
+                  columns=MODEL_FEATURES) -> DataFrame:
+    """Per series and scaled feature, how far recent quartiles lie from those the scaler was fitted on.
+
+    ``shift`` is the largest of the three distances, in training deviations; above
+    ``max_shift`` the scaler no longer fits the feature. Series without rows on either side
+    are left out.
+    """
+    sides = []
+    for name, rows in (("train", train), ("recent", recent)):
+        quartiles = feature_quantiles(rows, key, columns, (0.25, 0.5, 0.75))
+        counts = rows.groupBy(key).agg(F.count("*").alias(f"n_{name}"))
+        sides.append(quartiles.join(counts, key).withColumnsRenamed({p: f"{name}_{p}" for p in ("p25", "p50", "p75")}))
+    shift = F.greatest(*(F.abs(F.col(f"recent_{p}") - F.col(f"train_{p}")) for p in ("p25", "p50", "p75")))
+    return sides[0].join(sides[1], [key, "feature"]).withColumn("shift", shift).select(
+        key, "feature", "n_train", "n_recent", *(f"{side}_{p}" for side in ("train", "recent") for p in ("p25", "p50", "p75")),
+        "shift", (F.col("shift") > max_shift).alias("drifted"))

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from barsmith.functions.timeutil import EXCHANGE_ZONE, add_days, ntz_literal, to_local
 from barsmith.operators import bars as bar_ops
 from barsmith.operators import datasets, forecasts, indicators, refresh, scaling
+from barsmith.operators.series import with_history
 from barsmith.plans import jobs
 from barsmith.schema import HORIZON_STEPS, MODEL_FEATURES, SCALED_TABLE_COLUMNS
+from barsmith.session import materialize
 from barsmith.sources import payloads as pl
 from barsmith.sources import store
 from barsmith.sources.tables import load
@@ -308,6 +310,16 @@ def feature_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return scaling.feature_quantiles(scaled_features(spark, base_dir))
 
 
+def indicator_drift(spark: SparkSession, base_dir: str, max_shift: float = 1.0) -> DataFrame:
+    """Features whose newly landed values have left the range that the frozen scaler was fitted on."""
+    stored = _bars(spark, base_dir)
+    scaled, scaler = _fitted(spark, base_dir)
+    newest = stored.groupBy("symbol").agg(F.max("timestamp").alias("start"))
+    rows = materialize(jobs.featurize(with_history(upsert_bars(spark, base_dir), newest)))
+    recent = rows.join(newest, "symbol").where(F.col("timestamp") > F.col("start")).drop("start")
+    return scaling.feature_drift(scaled, scaling.scaler_transform(recent, scaler), max_shift)
+
+
 # Forecast logs and attributions -------------------------------------------------
 
 def latest_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from barsmith.llm.common import bound_batches, fresh_name, read, row_key, store
+from barsmith.llm.common import WORD_PATTERN, bound_batches, fresh_name, read, row_key, store
 
 SHINGLE, PERCENT = 5, 80
 ROWS, BANDS = 6, 42
@@ -122,9 +122,10 @@ def _components(edges: DataFrame) -> DataFrame:
 
 
 def find_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` (the least id in the group), ``kept`` and ``row`` for every row.
+    """``doc_id``, ``n_shingles``, ``component_id`` (the least id in the group), ``kept``, ``row`` and ``group`` for every row.
 
-    ``row`` tells rows apart that repeat an id with another text.
+    ``row`` tells rows apart that repeat an id with another text; ``group`` also tells groups
+    without any id apart.
     """
     bound_batches(docs.sparkSession)
     text = F.col("text").cast("binary")
@@ -170,18 +171,26 @@ def find_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT)
     groups = store(nodes.join(labels, "node", "left").select("node", "first", F.coalesce("label", "node").alias("label")),
                    "groups")
     firsts = store(groups.groupBy("label").agg(F.min("first").alias("component")), "firsts")
-    found = store(groups.join(firsts, "label").select("node", "component"), "components")
+    found = store(groups.join(firsts, "label").select("node", "component", "label"), "components")
     component = F.coalesce("component", "doc_id")
     return sketched.join(found, "node", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"),
-        (component == F.col("doc_id")).alias("kept"), "row")
+        component.eqNullSafe(F.col("doc_id")).alias("kept"), "row", F.col("label").alias("group"))
 
 
 def keep_one(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with only the document of least id from each group."""
-    gone = fresh_name(docs, "gone")
-    drop = store(find_groups(docs, shingle, percent).where("not kept").select(F.col("row").alias(gone)), "gone")
-    return docs.join(drop, row_key() == F.col(gone), "left_anti")
+    """``docs`` with one row of each group: that of the least id, NULLs last, once if it is repeated.
+
+    Rows without words are in no group and all stay.
+    """
+    key, place = fresh_name(docs, "key"), fresh_name(docs, "place")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")
+    best = store(find_groups(docs, shingle, percent).where("group is not null").groupBy("group")
+                 .agg(F.min(order).alias("best")).select(F.col("best.row").alias(key), F.lit(0).cast("long").alias(place)), "best")
+    wordless = ~F.coalesce(F.col("text").rlike(WORD_PATTERN), F.lit(False))
+    joined = docs.withColumn(key, row_key()).join(best, key, "left")
+    joined = joined.withColumn(place, F.when(wordless, F.monotonically_increasing_id()).otherwise(F.col(place)))
+    return joined.where(F.col(place).isNotNull()).dropDuplicates([key, place]).select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

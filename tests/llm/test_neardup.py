@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from barsmith.llm import neardup
 
@@ -52,7 +53,11 @@ def test_one_of_each_group_stays(make_docs):
     docs = make_docs(["a b c d e f g h"] * 3 + [None, "", "other words here"]).selectExpr("*", "1 as gone")
     kept = neardup.keep_one(docs.union(docs.where("doc_id = 5")))
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == [0, 3, 4, 5, 5]
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 3, 4, 5]
+    nameless = docs.where("doc_id > 0").withColumn("doc_id", F.when(F.col("doc_id") == 2, 2))
+    kept = neardup.keep_one(nameless.union(nameless)).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [
+        (0, ""), (0, ""), (0, ""), (0, ""), (0, "other words here"), (2, "a b c d e f g h")]
     assert neardup.keep_one(docs.limit(0)).count() == 0
 
 

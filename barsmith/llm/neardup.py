@@ -9,10 +9,8 @@ buckets with a probability below 1 in 100,000.
 Documents with equal sets are one node. In each bucket the node with the most
 company becomes the hub, and every other node is paired with the hub only. Pairs are
 confirmed on the full sets. A node that fails against its hub may still be linked to
-others in the bucket, so it is paired with those that its shared shingles allow: the
-shingles that no other candidate has bound what any pair can have in common. Heavily
-edited copies, which make up most of what is left, cannot reach the limit with anyone
-and make no pairs.
+others around the hub. It is paired with those that differ from the hub in the same rare
+shingles, as any set that it is linked with must.
 
 A document with fewer words than a shingle has its whole word sequence as its only
 one. Documents without words (NULL, empty, blank) are linked with nothing. Repeated
@@ -94,12 +92,54 @@ def _set_reader(shingle: int):
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` of nodes ``a`` and ``b`` with ``linked``: whether their sets are similar enough."""
+    """``pairs`` of nodes ``a`` and ``b`` with the sets' sizes and ``linked``: whether they are similar enough."""
     one = sets.select(F.col("node").alias("a"), F.col("hashes").alias("a_set"))
     two = sets.select(F.col("node").alias("b"), F.col("hashes").alias("b_set"))
     common = F.size(F.array_intersect("a_set", "b_set"))
     return pairs.join(one, "a").join(two, "b").select(
-        "a", "b", ((100 + percent) * common >= percent * (F.size("a_set") + F.size("b_set"))).alias("linked"))
+        "a", "b", F.size("a_set").alias("a_n"), F.size("b_set").alias("b_n"),
+        ((100 + percent) * common >= percent * (F.size("a_set") + F.size("b_set"))).alias("linked"))
+
+
+def _around_hubs(tested: DataFrame, able: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` and ``b`` that may be linked although ``a`` is not linked with the hub of both.
+
+    Each node is described by its differences from the hub: shingles that only one of the
+    two has. Sets are linked if few differences are left once those in common are taken
+    away. As ``a`` alone has more than a link allows, the two must have some in common. The
+    least number follows from the sizes, so it is enough to look among the rarest
+    differences of each node. A difference that no other node has counts for nothing.
+    """
+    near, far = 100 + percent, 100 - percent
+    tried = tested.join(able.withColumnRenamed("node", "a"), "a")
+    missed = tried.where("not linked").select("b").distinct()
+    # Nodes that are linked with the same hub are connected already.
+    homes = tested.where("linked").groupBy("a").agg(F.max("b").alias("home"))
+    around = (tried.join(missed, "b").join(homes, "a", "left")
+              .join(sets.select(F.col("node").alias("a"), F.col("hashes").alias("a_set")), "a")
+              .join(sets.select(F.col("node").alias("b"), F.col("hashes").alias("b_set")), "b"))
+    apart = F.concat(F.array_except("a_set", "b_set"), F.array_except("b_set", "a_set"))
+    around = store(around.select(F.col("b").alias("hub"), F.col("a").alias("node"), F.coalesce("home", "a").alias("home"),
+                                 F.col("a_n").alias("n"), F.col("b_n").alias("hub_n"), "linked", apart.alias("apart")), "around")
+    each = around.select("hub", "node", F.explode("apart").alias("value"))
+    often = store(each.groupBy("hub", "value").agg(F.count("*").alias("times")).where("times > 1"), "differences")
+    # One bit per difference tells most nodes apart that have too few in common.
+    bit = F.expr("shiftleft(1L, cast(pmod(value, 64) as int))")
+    common = each.join(often, ["hub", "value"]).groupBy("hub", "node").agg(
+        F.sort_array(F.collect_list(F.struct("times", "value"))).alias("common"), F.bit_or(bit).alias("bits"))
+    size = F.size("apart")
+    least = F.when(F.col("linked"), F.floor((near * size + far * (F.col("hub_n") - F.col("n"))) / (2 * near)) + 1).otherwise(
+        F.ceil((near * size - far * (F.col("hub_n") + F.col("n"))) / (2 * near)))
+    described = store(around.join(common, ["hub", "node"]).select(
+        "hub", "node", "home", "n", "linked", "bits", size.alias("size"), F.size("common").alias("shared"),
+        F.explode(F.slice("common.value", F.lit(1), F.greatest(F.size("common") - least + 1, F.lit(0)).cast("int"))).alias("value")),
+        "described")
+    one, two = described.where("not linked").alias("x"), described.alias("y")
+    fits = F.least(F.expr("x.shared - bit_count(x.bits & ~y.bits)"), F.expr("y.shared - bit_count(y.bits & ~x.bits)"))
+    return store(one.join(two, ["hub", "value"]).where(
+        (F.col("x.home") != F.col("y.home"))
+        & (2 * near * fits >= near * (F.col("x.size") + F.col("y.size")) - far * (F.col("x.n") + F.col("y.n")))
+    ).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct(), "rest")
 
 
 def _components(edges: DataFrame) -> DataFrame:
@@ -133,9 +173,8 @@ def find_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT)
                      .select("doc_id", "row", "s.*"), "sketches")
     nodes = store(sketched.where("n > 0").groupBy("node").agg(
         F.min("doc_id").alias("first"), F.min("row").alias("row"), F.min("n").alias("n"), F.min("keys").alias("keys")), "nodes")
-    members = nodes.select("node", "n", F.explode("keys").alias("key"))
-    buckets = store(members.groupBy("key").agg(F.count("*").alias("size"), F.min("n").alias("least"))
-                    .where("size > 1"), "buckets")
+    members = nodes.select("node", F.explode("keys").alias("key"))
+    buckets = store(members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
     members = store(members.join(buckets, "key"), "members")
     company = store(members.groupBy("node").agg(F.sum("size").alias("company")), "company")
 
@@ -150,22 +189,14 @@ def find_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT)
     star = members.join(hubs, "key").where("node != b")
     tested = store(_confirm(store(star.select(F.col("node").alias("a"), "b").distinct(), "star"), sets, percent), "tested")
 
-    # What each candidate shares with any other bounds all of its pairs.
+    # No pair can have more in common than what a candidate shares with any other.
     owned = (sets.select("node", F.explode("hashes").alias("hash")).groupBy("hash")
              .agg(F.count("*").alias("owners"), F.min("node").alias("node")).where("owners = 1")
              .groupBy("node").agg(F.count("*").alias("own")))
-    shared = store(company.join(owned, "node", "left").select("node", F.coalesce("own", F.lit(0)).alias("own")), "shared")
-    reach = (100 + percent) * (F.col("n") - F.col("own"))
-    bounded = store(members.join(shared, "node").select("key", "node", "n", "least", reach.alias("reach"))
-                    .where(F.col("reach") >= percent * (F.col("n") + F.col("least"))), "bounded")
-    left = bounded.join(hubs, "key").join(
-        tested.where("not linked").select(F.col("a").alias("node"), "b"), ["node", "b"]).select(
-            "key", F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("reach").alias("a_reach"))
-    more = left.join(bounded.withColumnRenamed("node", "b"), "key").where(
-        (F.col("a") != F.col("b"))
-        & (F.least("a_reach", "reach") >= percent * (F.col("a_n") + F.col("n"))))
-    more = more.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = tested.where("linked").union(_confirm(store(more, "rest"), sets, percent).where("linked"))
+    able = store(company.join(owned, "node", "left").join(nodes.select("node", "n"), "node").where(
+        100 * (F.col("n") - F.coalesce("own", F.lit(0))) >= percent * F.col("n")).select("node"), "able")
+    links = tested.where("linked").select("a", "b").union(
+        _confirm(_around_hubs(tested, able, sets, percent), sets, percent).where("linked").select("a", "b"))
 
     labels = _components(links)
     groups = store(nodes.join(labels, "node", "left").select("node", "first", F.coalesce("label", "node").alias("label")),

@@ -49,6 +49,22 @@ def test_groups_match_all_pairs(make_docs, shingle, percent):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows.values())
 
 
+def test_chains_of_edits_hold_together(make_docs):
+    """Each text differs by one more word from the one before, so most are far from any hub."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefg", k=6))
+    texts = []
+    for size in (50, 120):
+        words = [word() for _ in range(size)]
+        for _ in range(50):
+            texts.append(" ".join(words))
+            words[rng.randrange(size)] = word()
+    rng.shuffle(texts)
+    _, groups = slow_groups(texts, 3, 85)
+    rows = neardup.find_groups(make_docs(texts), 3, 85).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(groups))
+
+
 def test_one_of_each_group_stays(make_docs):
     docs = make_docs(["a b c d e f g h"] * 3 + [None, "", "other words here"]).selectExpr("*", "1 as gone")
     kept = neardup.keep_one(docs.union(docs.where("doc_id = 5")))

@@ -63,6 +63,32 @@ def conflicts(stored: DataFrame, decoded: DataFrame) -> DataFrame:
         F.col("_s_volume").alias("stored_volume"), F.col("volume").alias("landed_volume"))
 
 
+PRICES = ["open", "high", "low", "close", "volume"]
+
+
+def restatements(held: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Held bars for which a vendor last sent other values, with the values before (``held_``) and now (``new_``).
+
+    Copies without timestamp or with a NULL among open, high, low, close and volume correct nothing.
+    """
+    copy = F.struct("arrival", "position", *BAR_FIELDS)
+    last = (decoded.dropna(subset=["timestamp", *PRICES]).groupBy(F.col("symbol").alias("_clean"), "timestamp")
+            .agg(F.max(copy).alias("_new")))
+    same = F.lit(True)
+    for c in PRICES:
+        same = same & F.col(c).eqNullSafe(F.col("_new")[c])
+    rows = held.withColumn("_clean", clean_symbol(F.col("symbol"))).join(last, ["_clean", "timestamp"]).where(~same)
+    return rows.select("symbol", "timestamp", "_new.arrival", "_new.position", *[F.col(c).alias(f"held_{c}") for c in PRICES],
+                       *[F.col("_new")[c].alias(f"new_{c}") for c in BAR_FIELDS])
+
+
+def restate(held: DataFrame, changes: DataFrame) -> DataFrame:
+    """The held bars with the values of :func:`restatements`; vwap and transactions stay where those are NULL."""
+    new = changes.select("symbol", "timestamp", *[f"new_{c}" for c in BAR_FIELDS]).dropDuplicates(["symbol", "timestamp"])
+    return held.join(new, ["symbol", "timestamp"], "left").select(
+        "symbol", "timestamp", *[F.coalesce(f"new_{c}", c).alias(c) for c in BAR_FIELDS])
+
+
 def coverage(stored: DataFrame, polygon: DataFrame, schwab: DataFrame, decoded: DataFrame) -> DataFrame:
     """Per landed response: bars decoded, new to the store, repeated, and late.
 

@@ -3,6 +3,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
+
 from barsmith.llm import repeats
 
 
@@ -20,21 +22,25 @@ def slow_cut(texts):
     return out
 
 
-def test_cuts_match_a_slow_version(make_docs, monkeypatch):
+@pytest.mark.parametrize("group", [500, 3])
+def test_cuts_match_a_slow_version(make_docs, monkeypatch, group):
+    """Also where anchors with more than three different passages have their strings counted."""
     monkeypatch.setattr(repeats, "PIECE", 700)
+    monkeypatch.setattr(repeats, "GROUP", group)
     rng = random.Random(6)
     fresh = lambda n: "".join(rng.choices("abcdefgh é\n", k=n))
     a, b, c = fresh(500), fresh(390), fresh(1500)
     texts = [None, "", "short", "short", a, fresh(300) + a + fresh(300), fresh(50) + a[:399], fresh(80) + a[60:] + a[:430],
              b + fresh(20), fresh(20) + b, "x" * 400, "y" * 401, "ab" * 900, c, c, c[:700] + "!" + c[700:], c[300:1000],
              fresh(3000), fresh(200) + c[100:520] + fresh(300) + a[20:450], "z" * 399, "z" * 399]
+    texts += [fresh(100 + i) + c[700 - i:1130 + 9 * i] + fresh(50) for i in range(8)]
     docs = make_docs(texts).selectExpr("*", "1 as row", "2 as kept")
     rows = {r.doc_id: r for r in repeats.cut_repeats(docs).collect()}
     assert len(rows) == len(texts)
     for i, (size, gone, runs, kept) in enumerate(slow_cut(texts)):
         r = rows[i]
         assert (r.n_bytes, r.n_removed, r.n_spans) == (size, gone, runs), i
-        assert (texts[i] or "").encode() == kept if r.kept is None else bytes(r.kept) == kept
+        assert bytes(r.kept) == kept
 
 
 def test_repeated_rows_and_empty_table(make_docs):

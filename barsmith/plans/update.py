@@ -67,6 +67,20 @@ def plan_requests(spark: SparkSession, base_dir: str, store: BarStore, out: str,
     return spark.read.parquet(target)
 
 
+def compact_store(store: BarStore, max_file_mb: int = 128) -> DataFrame:
+    """Merge the small files that updates left in a store; returns bars and data files per symbol, before and after.
+
+    Readers see a complete store throughout, and a stopped compaction leaves the last version
+    as it was. Files of this run that no kept version needs are removed.
+    """
+    before = materialize(store.files().withColumnRenamed("n_files", "files_before"))
+    store.compact_files(max_file_mb)
+    store.remove_unused()
+    bars = store.bars().groupBy(clean_symbol(F.col("symbol")).alias("symbol")).agg(F.count("*").alias("n_bars"))
+    return (bars.join(before, "symbol").join(store.files().withColumnRenamed("n_files", "files_after"), "symbol")
+            .select("symbol", "n_bars", "files_before", "files_after"))
+
+
 def daily_update(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                  as_of: str = "2024-06-28 20:00:00") -> DataFrame:
     """Grow the store under ``out_dir`` by what both vendors landed; then features and next requests.

@@ -8,11 +8,14 @@ a hot symbol spreads over its buckets, and open/close are picked with
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.timeutil import bucket_start
 
+TASK_PRINTS = 200_000  # trade prints that one task removes copies from, about
 BAR_OUT = ["symbol", "timestamp", "open", "high", "low", "close", "volume", "vwap", "transactions"]
 
 
@@ -28,12 +31,13 @@ def trades_to_bars(trades: DataFrame, minutes: int = 5) -> DataFrame:
     are left out. Inside a bar prints are ordered by (ts, trade_id). Copies of
     a print share symbol and time, so they meet in the same (symbol, bucket)
     partition: one shuffle on (symbol, bucket) both removes them and builds
-    the bars.
+    the bars. The number of partitions follows that of the prints, so a task's
+    memory does not grow with the feed.
     """
     t = (trades.where(F.col("price").isNotNull() & F.col("size").isNotNull())
          .select("symbol", "ts", "trade_id", "price", "size",
                  bucket_start("ts", minutes).alias("timestamp")))
-    t = t.repartition("symbol", "timestamp").dropDuplicates(["symbol", "timestamp", "trade_id"])
+    t = t.repartition(math.ceil(trades.count() / TASK_PRINTS) or 1, "symbol", "timestamp").dropDuplicates(["symbol", "timestamp", "trade_id"])
     order = F.struct("ts", "trade_id")
     size = F.col("size").cast("double")
     bars = t.groupBy("symbol", "timestamp").agg(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsmith.functions.timeutil import in_regular_session, to_local
-from barsmith.operators import datasets, refresh, scaling
+from barsmith.operators import bars, datasets, refresh, scaling
 from barsmith.operators.forecasts import prune_features
 from barsmith.schema import BARS, SYMBOLS
 
@@ -119,3 +119,12 @@ def test_price_text(spark):
 
     df = spark.createDataFrame([(1.6384,), (1234567.0625,), (-0.0004,), (2.5,)], "p double")
     assert [r[0] for r in df.select(price_text(F.col("p"))).collect()] == ["1.638", "1234567.062", "-0.000", "2.500"]
+
+
+def test_prints_spread_over_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(bars, "TASK_PRINTS", 10)
+    rows = [("A", T0 + dt.timedelta(minutes=k), k, 1.0 + k, 2) for k in range(200)]
+    prints = spark.createDataFrame(rows + rows[:50], "symbol string, ts timestamp_ntz, trade_id long, price double, size long")
+    built = bars.trades_to_bars(prints)
+    assert built.rdd.getNumPartitions() == 25
+    assert built.agg(F.sum("transactions"), F.sum("volume"), F.count("*")).first()[:] == (200, 400.0, 40)

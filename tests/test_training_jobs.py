@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barsmith.models import trees
+from barsmith.models import sequence, trees
 from barsmith.models.registry import MissingModel, Registry
 from barsmith.operators import scaling
 from barsmith.plans import jobs, serving, training
@@ -96,3 +97,14 @@ def test_drift_is_told_from_quartiles(spark):
     drift = {r.feature: r for r in scaling.feature_drift(train, recent, columns=["x", "y"]).collect()}
     assert (drift["x"].drifted, drift["y"].drifted) == (False, True)
     assert drift["y"].shift == pytest.approx(1.5, abs=0.05) and drift["x"].n_train == drift["y"].n_recent == 1000
+
+
+def test_written_samples_store_shared_rows_about_once(spark, tmp_path):
+    rng, n = np.random.default_rng(3), 1500
+    rows = [("S", dt.datetime(2024, 1, 2) + dt.timedelta(minutes=5 * k), *map(float, rng.normal(size=52))) for k in range(n)]
+    scaled = spark.createDataFrame(rows, "symbol string, timestamp timestamp_ntz, " + ", ".join(
+        f"{c} double" for c in sequence.WINDOW_FEATURES))
+    scaler = spark.createDataFrame([("S", "close", 0.0, 1.0, n)], jobs.SCALER_SCHEMA)
+    assert jobs.export_samples(scaled, scaler, str(tmp_path / "data")).count() == n - 2 * 59
+    size = sum(f.stat().st_size for f in (tmp_path / "data/samples").rglob("*.parquet"))
+    assert size < n * 48 * 52 * 8 / 8

@@ -10,11 +10,13 @@ import pandas_formulas as pf
 import pytest
 from pyspark.sql import functions as F
 
+from barsmith.operators import indicators
 from barsmith.operators.indicators import (ALL_GROUPS, exponential_averages, feature_table,
                                            indicator_columns, indicator_table)
 from barsmith.operators.scaling import complete_rows
 from barsmith.plans import jobs, reports
 from barsmith.schema import BARS
+from barsmith.session import materialize
 from barsmith.sources.tables import load
 
 COLS = indicator_columns(ALL_GROUPS) + ["vwap"]
@@ -144,3 +146,13 @@ def test_unfinished_output_is_not_taken_for_a_result(spark, tmp_path):
     spark.range(3).write.parquet(target)
     again, done = jobs.output_folder(spark, str(left))
     assert done and spark.read.parquet(again).count() == 3
+
+
+def test_only_needed_columns_are_written_between_levels(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(indicators, "materialize", lambda df: written.append(df.columns) or materialize(df))
+    feature_table(_bars(spark, _series("A", [float(k % 7) for k in range(60)])))
+    helpers = [{c for c in columns if c.startswith("_")} for columns in written]
+    assert len(helpers) == 3 and not helpers[2]
+    assert not any(c.startswith(("_lo_", "_hi_", "_csum", "_pc")) for level in helpers for c in level)
+    assert not any(c.startswith(("_rawk_", "_tr", "_seed_")) for c in helpers[1])

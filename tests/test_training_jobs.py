@@ -108,3 +108,18 @@ def test_written_samples_store_shared_rows_about_once(spark, tmp_path):
     assert jobs.export_samples(scaled, scaler, str(tmp_path / "data")).count() == n - 2 * 59
     size = sum(f.stat().st_size for f in (tmp_path / "data/samples").rglob("*.parquet"))
     assert size < n * 48 * 52 * 8 / 8
+
+
+def test_training_passes_take_no_more_tasks_than_keep_the_cores_busy(spark, monkeypatch):
+    seen = []
+
+    class Counted:
+        def fit(self, rows):
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            seen.append((rows.rdd.getNumPartitions(), "InMemory" in plan))
+
+    monkeypatch.setattr(trees.TreeParams, "regressor", lambda self, label: Counted())
+    rows = spark.range(0, 400_000, 1, 40).select(F.rand(1).alias("a"), *[F.rand(k).alias(f"target_{k}") for k in range(1, 13)])
+    trees.fit_horizons(rows, range(1, 13), FEW, features=["a"])
+    cores = spark.sparkContext.defaultParallelism
+    assert len(seen) == 12 and all(tasks <= -(-2 * cores // 12) and cached for tasks, cached in seen)

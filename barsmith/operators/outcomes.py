@@ -86,11 +86,14 @@ def simulate_trades(log: DataFrame, bars: DataFrame, cost: float = TRADING_COST)
     return possible.groupBy("run_id", "symbol").applyInPandas(trade, ", ".join([*fields, "capital double"]))
 
 
-def newest_complete_bar(prints: DataFrame, bars: DataFrame, minutes: int = 5) -> DataFrame:
+def newest_complete_bar(prints: DataFrame, bars: DataFrame, minutes: int = 5, once: str | None = None) -> DataFrame:
     """``prints`` with ``bar_timestamp``: the start of the newest bar of the symbol that had ended at ``ts``.
 
     Prints and bars are lined up hour by hour, so that no task sorts a whole series. A
     print before the first bar of its hour takes the last bar of an earlier hour.
+
+    ``once`` names a column of which each value is kept once. Such copies of a print share
+    symbol and time, so they meet in its hour and need no shuffle of their own.
     """
     ended = F.col("timestamp") + F.expr(f"INTERVAL {int(minutes)} MINUTES")
     ends = bars.where("symbol is not null and timestamp is not null").select(
@@ -104,4 +107,6 @@ def newest_complete_bar(prints: DataFrame, bars: DataFrame, minutes: int = 5) ->
     before = both.groupBy(*hour).agg(F.max("_bar").alias("_last")).select(
         *hour, F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
     lined = both.withColumn("_same", F.last("_bar", ignorenulls=True).over(so_far)).where("_print")
+    if once:
+        lined = lined.dropDuplicates([*hour, once])
     return lined.join(before, hour, "left").select(*prints.columns, F.coalesce("_same", "_before").alias("bar_timestamp"))

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators import outcomes
-from barsmith.operators.bars import dedupe_trades
 from barsmith.operators.features import feature_table
 from barsmith.plans.jobs import fresh_folder
 from barsmith.schema import MODEL_FEATURES
@@ -47,8 +46,8 @@ def simulate_forecast_trades(spark: SparkSession, base_dir: str, out_dir: str |
 def features_at_trades(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every trade print with the model features of the newest bar that was complete when it happened."""
     bars = load(spark, base_dir, "stored_bars")
-    prints = dedupe_trades(load(spark, base_dir, "trades")).select("trade_id", "symbol", "ts", "price", "size")
+    prints = load(spark, base_dir, "trades").select("trade_id", "symbol", "ts", "price", "size")
     features = feature_table(bars).select("symbol", F.col("timestamp").alias("bar_timestamp"), *MODEL_FEATURES)
-    at = outcomes.newest_complete_bar(prints, bars)
+    at = outcomes.newest_complete_bar(prints, bars, once="trade_id")
     return at.join(features.dropDuplicates(["symbol", "bar_timestamp"]), ["symbol", "bar_timestamp"], "left").select(
         *prints.columns, "bar_timestamp", *MODEL_FEATURES)

@@ -101,6 +101,16 @@ def test_prints_take_the_newest_complete_bar(spark, bars, series):
         assert r.bar_timestamp == max(ended, default=None)
 
 
+def test_copies_of_a_print_go_without_a_shuffle_of_their_own(spark, bars):
+    prints = [(i % 100, "AB"[i % 2], START + dt.timedelta(seconds=77 * (i % 100)), float(i % 100)) for i in range(300)]
+    prints = spark.createDataFrame(prints, "id long, symbol string, ts timestamp_ntz, price double")
+    once = outcomes.newest_complete_bar(prints, bars, once="id")
+    every = outcomes.newest_complete_bar(prints, bars)
+    shuffles = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for df in (once, every)]
+    assert shuffles[0] == shuffles[1]
+    assert sorted(once.collect()) == sorted(every.distinct().collect()) and once.count() == 100
+
+
 def test_empty_tables(log, bars):
     assert outcomes.forecast_intervals(log.limit(0), bars).isEmpty()
     assert outcomes.simulate_trades(log, bars.limit(0)).isEmpty()

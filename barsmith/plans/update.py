@@ -50,12 +50,17 @@ def update_features(spark: SparkSession, store: BarStore, out: str) -> tuple[Dat
     folder = f"{out}/features/{store.version:08d}"
     (table, done), (counts, counted) = (jobs.output_folder(spark, f"{folder}/{n}") for n in ("table", "counts"))
     if not (done and counted):
-        rows = materialize(jobs.featurize(store.bars()))
-        if not counted:
-            rows.groupBy("symbol").agg(F.count("*").alias("n_features")).write.parquet(counts)
+        # Computing the indicators again for the table takes less than keeping them after the fit.
+        bars = store.bars()
+        rows = jobs.featurize(bars)
+        scaler = jobs.load_or_fit_scaler(spark, rows, f"{out}/scaler")
         if not done:
-            scaler = jobs.load_or_fit_scaler(spark, rows, f"{out}/scaler")
             jobs.write_features(scaling.scaler_transform(rows, scaler).select(*SCALED_TABLE_COLUMNS), table)
+        if not counted:
+            # Feature rows of series that a saved scaler does not know are not in the table, but count.
+            unscaled = jobs.featurize(bars.join(scaler.select("symbol").distinct(), "symbol", "left_anti"))
+            every = jobs.read_feature_table(spark, table).select("symbol").unionByName(unscaled.select("symbol"))
+            every.groupBy("symbol").agg(F.count("*").alias("n_features")).write.parquet(counts)
     return jobs.read_feature_table(spark, table), spark.read.parquet(counts)
 
 

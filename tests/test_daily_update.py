@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from barsmith.operators import refresh
+from barsmith.operators import refresh, scaling
 from barsmith.plans import jobs, update
 from barsmith.sources import payloads as pl
 from barsmith.sources import store
@@ -58,6 +58,30 @@ def test_updates_in_steps_end_in_the_merged_store(spark, odd, merged, tmp_path):
     assert grown.version == version
 
 
+def test_features_are_scaled_and_written_where_they_are(spark, tmp_path):
+    rows = spark.range(2000).select((F.col("id") % 2).cast("string").alias("symbol"), F.col("id").cast("double").alias("x"))
+    scaled = scaling.scaler_transform(rows, scaling.scaler_fit(rows, columns=["x"]), columns=["x"])
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a scaler above Spark's limit
+    try:
+        plan = scaled._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    jobs.write_features(scaled, str(tmp_path / "table"))
+    written = spark.read.parquet(str(tmp_path / "table"))
+    assert written.count() == 2000 and written.agg(F.avg("x")).first()[0] == pytest.approx(0, abs=1e-9)
+
+
+def test_series_without_a_saved_scaler_are_counted(spark, odd, tmp_path):
+    grown = BarStore(spark, str(tmp_path / "store"), load(spark, odd, "stored_bars"))
+    rows = jobs.featurize(grown.bars())
+    left_out = rows.first().symbol
+    scaling.scaler_fit(rows.where(F.col("symbol") != left_out)).write.parquet(str(tmp_path / "out/scaler"))
+    table, counts = update.update_features(spark, grown, str(tmp_path / "out"))
+    assert same(counts, rows.groupBy("symbol").count()) and table.where(F.col("symbol") == left_out).isEmpty()
+
+
 def test_a_stopped_addition_is_never_seen(spark, odd, merged, tmp_path):
     seed = load(spark, odd, "stored_bars")
     grown = BarStore(spark, str(tmp_path), seed)
